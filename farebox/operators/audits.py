@@ -95,22 +95,22 @@ def delivery_changes(
         conformed = rows.select(
             *conformed_expressions(),
             *stored,
-            "year_month",
+            F.col("year_month").alias("compared_month"),
             "side",
             F.col("year_month").cast("int").alias("source_year_month"),
         )
         flagged = derive_trip_columns(conformed).select(
-            *values, "year_month", "side", is_valid(limits).alias("is_clean")
+            *values, "compared_month", "side", is_valid(limits).alias("is_clean")
         )
         before = F.col("side") == "before"
         after = F.col("side") == "after"
-        grouped = flagged.groupBy("year_month", *values).agg(
+        grouped = flagged.groupBy("compared_month", *values).agg(
             F.count_if(before).alias("b"),
             F.count_if(after).alias("a"),
             F.count_if(before & F.col("is_clean")).alias("cb"),
             F.count_if(after & F.col("is_clean")).alias("ca"),
         )
-        parts.append(grouped.select("year_month", "b", "a", "cb", "ca"))
+        parts.append(grouped.select(F.col("compared_month").alias("year_month"), "b", "a", "cb", "ca"))
     grouped = reduce(DataFrame.unionByName, parts)
     per_month = grouped.groupBy("year_month").agg(
         F.sum("b").alias("rows_before"),
