@@ -46,13 +46,18 @@ def current_files(landing: DataFrame) -> DataFrame:
     )
 
 
-def month_file_list(landing: DataFrame, year_month: int) -> DataFrame:
+def month_file_list(landing: DataFrame, year_month: int, delivery: int | None = None) -> DataFrame:
     """The files one month's load reads, in load order.
 
     The first file (by path, code-point order) replaces the month and the rest
-    append. A month without a current data file is an error.
+    append. By default the month's highest delivery is read; ``delivery``
+    picks an earlier one. A month without such a data file is an error.
     """
-    files = current_files(landing).where(F.col("year_month") == F.lit(year_month))
+    if delivery is None:
+        files = current_files(landing)
+    else:
+        files = data_files(landing).where(F.col("delivery") == F.lit(delivery))
+    files = files.where(F.col("year_month") == F.lit(year_month))
     order = Window.orderBy("file_path", "file_id")
     listed = files.select(
         "file_id",
@@ -67,9 +72,9 @@ def month_file_list(landing: DataFrame, year_month: int) -> DataFrame:
     return listed
 
 
-def month_file_ids(landing: DataFrame, year_month: int) -> list[int]:
-    """File ids of one month's current delivery (a short list: files, not rows)."""
-    listed = month_file_list(landing, year_month)
+def month_file_ids(landing: DataFrame, year_month: int, delivery: int | None = None) -> list[int]:
+    """File ids of one month's delivery (a short list: files, not rows)."""
+    listed = month_file_list(landing, year_month, delivery)
     return [r.file_id for r in listed.select("file_id").orderBy("load_order").collect()]
 
 

@@ -54,13 +54,15 @@ def select_source_columns(feed: DataFrame) -> DataFrame:
     return feed.select(*SOURCE_COLUMNS)
 
 
-def scan_trips(feeds: dict[str, DataFrame], landing: DataFrame, year: int, month: int) -> DataFrame:
+def scan_trips(
+    feeds: dict[str, DataFrame], landing: DataFrame, year: int, month: int, delivery: int | None = None
+) -> DataFrame:
     """Rows of one month's current files, twelve columns as stored.
 
     The month's file ids become a pushed-down ``file_id IN (...)`` filter, so
     only those files' row groups are read. Each feed keeps its own stored types.
     """
-    ids = month_file_ids(landing, year * 100 + month)
+    ids = month_file_ids(landing, year * 100 + month, delivery)
     holding = []
     for feed in feeds.values():
         rows = feed.where(F.col(FILE_ID).isin(ids))
