@@ -21,6 +21,7 @@ from farebox.plans.lake import TripWarehouse
 from farebox.plans.model import TripModel
 from farebox.settings import configure, scratch_folder
 from farebox.sources.tables import RawTables
+from farebox.streaming import landing_stream, trip_streams
 
 # Default load sequence: every month once, then a replay of February.
 LOAD_SEQUENCE = (202401, 202402, 202403, 202312, 202402)
@@ -154,3 +155,22 @@ def refresh_month_marts(spark: SparkSession, folder: str, year_month: int = 2024
     jobs.load_month(warehouse, year_month // 100, year_month % 100)
     jobs.refresh_month_marts(warehouse, year_month)
     return warehouse.table("agg_daily_zone")
+
+
+def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in every landed trip file through the landing stream, then restart it; the trips table.
+
+    The second run resumes from the first one's checkpoint and finds nothing
+    new, so the table it leaves is the one the first run wrote.
+    """
+    warehouse, raw = new_warehouse(spark, "ingest"), raw_tables(spark, folder)
+    for _ in range(2):
+        trip_streams.ingest_new_files(warehouse, raw, landing_stream.notice_stream(spark, raw.landing_stream_path))
+    return trips_table(warehouse)
+
+
+def streaming_zone_hour_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count valid trips per pickup zone and hour over the landing stream; the counts table."""
+    warehouse, raw = new_warehouse(spark, "zone-hour-counts"), raw_tables(spark, folder)
+    trip_streams.stream_zone_hour_counts(warehouse, raw, landing_stream.notice_stream(spark, raw.landing_stream_path))
+    return trip_streams.counts_table(warehouse)

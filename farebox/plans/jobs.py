@@ -77,6 +77,25 @@ def report_frame(spark, reports: list[MonthReport]) -> DataFrame:
     return validity.report_columns(counts, F.col("year") * 100 + F.col("month"))
 
 
+def month_rows(
+    raw: RawTables,
+    year: int,
+    month: int,
+    sample: int | None = None,
+    delivery: int | None = None,
+    landing_log: DataFrame | None = None,
+) -> DataFrame:
+    """One month's raw rows, conformed, tagged with the month and derived (not yet validated)."""
+    log = raw.landing if landing_log is None else landing_log
+    scanned = trips.scan_trips(raw.trip_feeds, log, year, month, delivery)
+    if sample:
+        scanned = scanned.limit(sample)
+    conformed = scanned.select(
+        *trips.conformed_expressions(), F.lit(year * 100 + month).cast("int").alias("source_year_month")
+    )
+    return derive.derive_trip_columns(conformed)
+
+
 def clean_month(
     warehouse: TripWarehouse,
     raw: RawTables,
@@ -85,6 +104,7 @@ def clean_month(
     sample: int | None = None,
     limits: ValidityLimits = LIMITS,
     delivery: int | None = None,
+    landing_log: DataFrame | None = None,
 ) -> MonthReport:
     """Clean one month: scan its current files, validate, enrich, write, report.
 
@@ -92,16 +112,11 @@ def clean_month(
     month), overwrites the clean zone folder and stores the month's report.
     ``sample`` keeps any ``sample`` raw rows before validation (a quick trial,
     not a random sample); 0 or None means all rows. ``delivery`` cleans an
-    earlier delivery of the month instead of its latest one.
+    earlier delivery of the month instead of its latest one. ``landing_log``
+    replaces the landing log, e.g. with the files a stream has taken in so far.
     """
     spark = warehouse.spark
-    scanned = trips.scan_trips(raw.trip_feeds, raw.landing, year, month, delivery)
-    if sample:
-        scanned = scanned.limit(sample)
-    conformed = scanned.select(
-        *trips.conformed_expressions(), F.lit(year * 100 + month).cast("int").alias("source_year_month")
-    )
-    derived = derive.derive_trip_columns(conformed)
+    derived = month_rows(raw, year, month, sample=sample, delivery=delivery, landing_log=landing_log)
     counted = Observation(f"clean_{year}{month:02d}_{id(derived)}")
     observed = derived.observe(
         counted, F.count(F.lit(1)).alias("rows_in"), F.count_if(validity.is_valid(limits)).alias("rows_out")

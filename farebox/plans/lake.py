@@ -104,6 +104,10 @@ class TripWarehouse:
     def staging_path(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
 
+    def stream_path(self, name: str) -> str:
+        """Folder of a stream's durable state: its checkpoint and its intake log."""
+        return f"{self.root}/streams/{name}"
+
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
@@ -215,6 +219,30 @@ class TripWarehouse:
             raise LoadVerificationError(year_month, expected, loaded, in_table)
         return loaded
 
+    def replace_month(self, name: str, rows: DataFrame, year_month: int) -> None:
+        """Replace one ``year_month`` partition of table ``name`` with ``rows``.
+
+        The table is created on first use, partitioned by ``year_month``. The
+        rows must not already carry that column. Replacing a month with no
+        rows clears it; other months are untouched, so a replay writes the
+        same partition again.
+        """
+        self.ensure()
+        if not self.exists(name):
+            columns = ", ".join(f"`{f.name}` {_sql_type(f)}" for f in rows.schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({columns}, `year_month` bigint) "
+                "USING parquet PARTITIONED BY (year_month)"
+            )
+        view = f"replace_{self.database}_{name}_{year_month}"
+        rows.createOrReplaceTempView(view)
+        columns = ", ".join(f"`{c}`" for c in rows.columns)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (year_month = {int(year_month)}) "
+            f"SELECT {columns} FROM {view}"
+        )
+        self.spark.catalog.dropTempView(view)
+
     def drop_month(self, year_month: int) -> None:
         """Remove one month from the trips table; dropping an absent month changes nothing."""
         if self.exists(TRIPS_TABLE):

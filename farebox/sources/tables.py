@@ -23,6 +23,11 @@ class RawTables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming the table whether it is stored as one file or as a folder,
+        as the streaming file source needs a folder or a pattern rather than a file."""
+        return f"{self.folder.rstrip('/')}/{name}.parque[t]"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -34,6 +39,10 @@ class RawTables:
     def landing(self) -> DataFrame:
         return self.table(LANDING_LOG)
 
+    @property
+    def landing_stream_path(self) -> str:
+        return self.stream_path(LANDING_LOG)
+
     @property
     def zones_path(self) -> str:
         return self.path(ZONE_REFERENCE)
