@@ -115,7 +115,7 @@ class TripWarehouse:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # Namespaces and the trips table -------------------------------------------
 
@@ -129,7 +129,7 @@ class TripWarehouse:
         self.ensure()
         name = self.qualified(TRIPS_TABLE)
         if self.exists(TRIPS_TABLE):
-            parts = [c.name for c in self.spark.catalog.listColumns(TRIPS_TABLE, self.database) if c.isPartition]
+            parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{TRIPS_TABLE}") if c.isPartition]
             if parts != ["year_month"]:
                 raise TablePartitioningError(f"{name} is partitioned by {parts}, expected ['year_month']")
             return
