@@ -1 +1 @@
-"""Column-level helpers: exact money arithmetic, keys and sized joins."""
+"""Column-level helpers: exact money arithmetic, keys, sized joins and written copies."""

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import derive, enrich, marts, validity
+from farebox.functions.sizing import written_copy
 from farebox.operators.checks import Marts
 from farebox.settings import LIMITS, ValidityLimits, configure
 from farebox.sources import landing, trips, zones
@@ -100,3 +101,13 @@ class TripModel:
     @cached_property
     def marts(self) -> Marts:
         return self.star()
+
+    @cached_property
+    def written_marts(self) -> Marts:
+        """The star over a copy of the trips table written once to the shared folder.
+
+        Reports that pass over several relations (the data checks) read the
+        copy, so the raw files are cleaned and validated once, not once per
+        relation. Writing the copy runs a job when this is first asked for.
+        """
+        return self.star(trips_table=written_copy(self.trips_table, "trips-table"))

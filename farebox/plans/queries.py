@@ -217,27 +217,27 @@ def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
 # Checks ------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_not_null(model(spark, folder).marts)
+    return checks.check_not_null(model(spark, folder).written_marts)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_unique(model(spark, folder).marts)
+    return checks.check_unique(model(spark, folder).written_marts)
 
 
 def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_unique_combination(model(spark, folder).marts)
+    return checks.check_unique_combination(model(spark, folder).written_marts)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_relationships(model(spark, folder).marts)
+    return checks.check_relationships(model(spark, folder).written_marts)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_accepted_values(model(spark, folder).marts)
+    return checks.check_accepted_values(model(spark, folder).written_marts)
 
 
 def check_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_accepted_range(model(spark, folder).marts)
+    return checks.check_accepted_range(model(spark, folder).written_marts)
 
 
 def check_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,6 +249,6 @@ def check_tip_over_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_suite(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_suite(model(spark, folder).marts)
+    return checks.check_suite(model(spark, folder).written_marts)
 
 
