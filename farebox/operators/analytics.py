@@ -7,7 +7,7 @@ top-k followed by one small merge, never a global sort of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.numeric import as_exact, exact_mean, exact_sum
@@ -28,6 +28,25 @@ def top_zones(daily_zone: DataFrame, n: int = 10) -> DataFrame:
     ).limit(n)
 
 
+def top_zones_by_month(daily_zone: DataFrame, n: int = 10) -> DataFrame:
+    """Per pickup month, the n label groups with the most revenue, ranked from 1.
+
+    Revenue is summed per (month, borough, zone_name) first, so the window
+    ranks one small row per zone and month. The rank filter lets Spark keep
+    only each month's top n inside every task before the window's shuffle.
+    Ties follow the labels, ascending, NULLs last, as in ``top_zones``.
+    """
+    month = (F.year("pickup_date") * 100 + F.month("pickup_date")).alias("year_month")
+    groups = daily_zone.groupBy(month, "borough", "zone_name").agg(
+        exact_sum("revenue").alias("revenue"), F.sum("trips").cast("bigint").alias("trips")
+    )
+    order = Window.partitionBy("year_month").orderBy(
+        F.desc_nulls_last("revenue"), F.asc_nulls_last("borough"), F.asc_nulls_last("zone_name")
+    )
+    ranked = groups.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select("year_month", "rank", "borough", "zone_name", "revenue", "trips")
+
+
 def hourly_profile(hourly: DataFrame) -> DataFrame:
     """Per pickup hour, weekend and weekday trips side by side; a missing side is 0."""
     return (

@@ -160,6 +160,11 @@ def top_zones(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_zones(model(spark, folder).marts.agg_daily_zone)
 
 
+def top_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's ten pickup zones with the most revenue, ranked."""
+    return analytics.top_zones_by_month(model(spark, folder).marts.agg_daily_zone)
+
+
 def hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hourly_profile(model(spark, folder).marts.agg_hourly_demand)
 

@@ -474,6 +474,19 @@ ORDER BY revenue DESC NULLS LAST, borough ASC NULLS LAST, zone_name ASC NULLS LA
 LIMIT 10""",
 )
 
+TOP_ZONES_BY_MONTH_SQL = _with(
+    MART_CTES,
+    f"""SELECT year_month, rank, borough, zone_name, revenue, trips FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year_month
+    ORDER BY revenue DESC NULLS LAST, borough ASC NULLS LAST, zone_name ASC NULLS LAST) AS INTEGER) AS rank
+  FROM (
+    SELECT CAST(year(pickup_date) * 100 + month(pickup_date) AS INTEGER) AS year_month, borough, zone_name,
+      {_exact_sum('revenue')} AS revenue, CAST(sum(trips) AS BIGINT) AS trips
+    FROM agg_daily_zone GROUP BY 1, 2, 3
+  ) AS groups
+) AS ranked WHERE rank <= 10""",
+)
+
 HOURLY_PROFILE_SQL = _with(
     MART_CTES,
     """SELECT pickup_hour,
