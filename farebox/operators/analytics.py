@@ -160,6 +160,50 @@ def approx_distinct_trip_keys(fact: DataFrame, relative_sd: float = 0.01) -> Dat
     )
 
 
+def borough_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per month, trips and revenue from each pickup borough to each dropoff borough.
+
+    Trips are summed per (month, pickup zone, dropoff zone) first, inside each
+    task, and only those pairs are labelled with the broadcast zone boroughs
+    and summed again, so no trip row is ever joined. A zone id without a zone
+    row has a NULL borough. Revenue stays an exact decimal through both sums.
+    """
+    pairs = fact.groupBy("year_month", "pickup_zone_id", "dropoff_zone_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(as_exact("total_amount")).alias("revenue")
+    )
+    boroughs = broadcast_if_small(zones.select("zone_id", "borough"))
+    pickup = boroughs.select(F.col("zone_id").alias("pickup_zone_id"), F.col("borough").alias("pickup_borough"))
+    dropoff = boroughs.select(F.col("zone_id").alias("dropoff_zone_id"), F.col("borough").alias("dropoff_borough"))
+    labelled = pairs.join(pickup, "pickup_zone_id", "left").join(dropoff, "dropoff_zone_id", "left")
+    return labelled.groupBy("year_month", "pickup_borough", "dropoff_borough").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").cast("double").alias("revenue")
+    )
+
+
+def payment_mix_by_month(fact: DataFrame) -> DataFrame:
+    """Per month and payment type: trips, revenue and their shares of the month.
+
+    The month totals come from a window over the aggregated rows (a handful
+    per month), with revenue summed as exact decimals, so the shares do not
+    depend on the order rows are added in.
+    """
+    mix = fact.groupBy("year_month", "payment_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum(as_exact("total_amount")).alias("revenue_exact")
+    )
+    month = Window.partitionBy("year_month")
+    month_trips = F.sum("trips").over(month).cast("double")
+    month_revenue = F.sum("revenue_exact").over(month).cast("double")
+    revenue = F.col("revenue_exact").cast("double")
+    return mix.select(
+        "year_month",
+        "payment_type",
+        "trips",
+        revenue.alias("revenue"),
+        F.try_divide(F.col("trips").cast("double"), month_trips).alias("trip_share"),
+        F.try_divide(revenue, month_revenue).alias("revenue_share"),
+    )
+
+
 def zone_pair_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Origin-destination matrix per month with both zones' display names."""
     pairs = fact.groupBy("year_month", "pickup_zone_id", "dropoff_zone_id").agg(

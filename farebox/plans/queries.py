@@ -214,6 +214,17 @@ def approx_distinct_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_trip_keys(model(spark, folder).marts.fct_trips)
 
 
+def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue between pickup and dropoff boroughs, per month."""
+    star = model(spark, folder).marts
+    return analytics.borough_flows(star.fct_trips, star.dim_zone)
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and their monthly shares per payment type."""
+    return analytics.payment_mix_by_month(model(spark, folder).marts.fct_trips)
+
+
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     star = model(spark, folder).marts
     return analytics.zone_pair_flows(star.fct_trips, star.dim_zone)

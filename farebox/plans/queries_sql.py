@@ -565,6 +565,28 @@ LEFT JOIN dim_zone dz ON f.dropoff_zone_id = dz.zone_id
 GROUP BY f.year_month, f.pickup_zone_id, f.dropoff_zone_id, pz.zone_full_name, dz.zone_full_name""",
 )
 
+BOROUGH_FLOWS_SQL = _with(
+    MART_CTES,
+    f"""SELECT f.year_month, pz.borough AS pickup_borough, dz.borough AS dropoff_borough,
+  CAST(count(*) AS BIGINT) AS trips, {_exact_sum('f.total_amount')} AS revenue
+FROM fct_trips f
+LEFT JOIN dim_zone pz ON f.pickup_zone_id = pz.zone_id
+LEFT JOIN dim_zone dz ON f.dropoff_zone_id = dz.zone_id
+GROUP BY f.year_month, pz.borough, dz.borough""",
+)
+
+PAYMENT_MIX_BY_MONTH_SQL = _with(
+    MART_CTES,
+    f"""SELECT year_month, payment_type, trips, CAST(revenue_exact AS DOUBLE) AS revenue,
+  CAST(trips AS DOUBLE) / NULLIF(CAST(sum(trips) OVER (PARTITION BY year_month) AS DOUBLE), 0) AS trip_share,
+  CAST(revenue_exact AS DOUBLE)
+    / NULLIF(CAST(sum(revenue_exact) OVER (PARTITION BY year_month) AS DOUBLE), 0) AS revenue_share
+FROM (
+  SELECT year_month, payment_type, CAST(count(*) AS BIGINT) AS trips, SUM({_exact('total_amount')}) AS revenue_exact
+  FROM fct_trips GROUP BY year_month, payment_type
+) AS mix""",
+)
+
 # Checks ------------------------------------------------------------------------
 
 CHECK_NOT_NULL_SQL = _with(
