@@ -7,7 +7,7 @@ top-k followed by one small merge, never a global sort of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.numeric import as_exact, exact_mean, exact_sum
@@ -204,6 +204,41 @@ def payment_mix_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def next_month(year_month: Column) -> Column:
+    """The yyyymm number of the calendar month after ``year_month``."""
+    return F.when(year_month % 100 == 12, (F.floor(year_month / 100) + 1) * 100 + 1).otherwise(year_month + 1)
+
+
+def zone_revenue_change(fact: DataFrame) -> DataFrame:
+    """Per pickup zone and month: trips and revenue against the calendar month before.
+
+    Trips are summed per (month, zone) first; the small result is joined to
+    itself shifted by one month. When the zone had no trips in the month
+    before (or that month is not loaded) the previous figures and changes are
+    NULL. Revenue stays an exact decimal until the change is taken.
+    """
+    monthly = fact.groupBy(F.col("year_month").cast("int").alias("year_month"), "pickup_zone_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum(as_exact("total_amount")).alias("revenue_exact")
+    )
+    previous = monthly.select(
+        next_month(F.col("year_month")).cast("int").alias("year_month"),
+        "pickup_zone_id",
+        F.col("trips").alias("prev_trips"),
+        F.col("revenue_exact").alias("prev_revenue_exact"),
+    )
+    joined = monthly.join(previous, ["year_month", "pickup_zone_id"], "left")
+    return joined.select(
+        "year_month",
+        "pickup_zone_id",
+        "trips",
+        F.col("revenue_exact").cast("double").alias("revenue"),
+        "prev_trips",
+        F.col("prev_revenue_exact").cast("double").alias("prev_revenue"),
+        (F.col("trips") - F.col("prev_trips")).alias("trips_change"),
+        (F.col("revenue_exact") - F.col("prev_revenue_exact")).cast("double").alias("revenue_change"),
+    )
+
+
 def zone_pair_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Origin-destination matrix per month with both zones' display names."""
     pairs = fact.groupBy("year_month", "pickup_zone_id", "dropoff_zone_id").agg(

@@ -225,6 +225,11 @@ def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.payment_mix_by_month(model(spark, folder).marts.fct_trips)
 
 
+def zone_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's monthly trips and revenue against the month before."""
+    return analytics.zone_revenue_change(model(spark, folder).marts.fct_trips)
+
+
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     star = model(spark, folder).marts
     return analytics.zone_pair_flows(star.fct_trips, star.dim_zone)

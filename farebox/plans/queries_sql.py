@@ -587,6 +587,21 @@ FROM (
 ) AS mix""",
 )
 
+ZONE_REVENUE_CHANGE_SQL = _with(
+    MART_CTES + ",",
+    f"""monthly AS (
+  SELECT CAST(year_month AS INTEGER) AS year_month, pickup_zone_id, CAST(count(*) AS BIGINT) AS trips,
+    SUM({_exact('total_amount')}) AS revenue_exact
+  FROM fct_trips GROUP BY year_month, pickup_zone_id
+)
+SELECT m.year_month, m.pickup_zone_id, m.trips, CAST(m.revenue_exact AS DOUBLE) AS revenue,
+  p.trips AS prev_trips, CAST(p.revenue_exact AS DOUBLE) AS prev_revenue,
+  m.trips - p.trips AS trips_change, CAST(m.revenue_exact - p.revenue_exact AS DOUBLE) AS revenue_change
+FROM monthly m
+LEFT JOIN monthly p ON p.pickup_zone_id = m.pickup_zone_id
+  AND CASE WHEN p.year_month % 100 = 12 THEN (p.year_month // 100 + 1) * 100 + 1 ELSE p.year_month + 1 END = m.year_month""",
+)
+
 # Checks ------------------------------------------------------------------------
 
 CHECK_NOT_NULL_SQL = _with(
