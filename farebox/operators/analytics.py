@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.numeric import as_exact, exact_mean, exact_sum
 from farebox.functions.sizing import broadcast_if_small
+from farebox.settings import AIRPORT_SERVICE_ZONES
 
 
 def top_zones(daily_zone: DataFrame, n: int = 10) -> DataFrame:
@@ -180,6 +181,39 @@ def borough_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_share(
+    fact: DataFrame, zones: DataFrame, service_zones: tuple[str, ...] = AIRPORT_SERVICE_ZONES
+) -> DataFrame:
+    """Per month, trips and revenue starting or ending at an airport zone, and their shares.
+
+    A zone is an airport when its service zone is one of ``service_zones``.
+    Trips are summed per (month, pickup zone, dropoff zone) first, then the
+    pairs are flagged from the broadcast zone table, so no trip row is joined.
+    """
+    pairs = fact.groupBy("year_month", "pickup_zone_id", "dropoff_zone_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(as_exact("total_amount")).alias("revenue")
+    )
+    flags = broadcast_if_small(
+        zones.select("zone_id", F.coalesce(F.col("service_zone").isin(*service_zones), F.lit(False)).alias("airport"))
+    )
+    pickup = flags.select(F.col("zone_id").alias("pickup_zone_id"), F.col("airport").alias("pickup_airport"))
+    dropoff = flags.select(F.col("zone_id").alias("dropoff_zone_id"), F.col("airport").alias("dropoff_airport"))
+    flagged = pairs.join(pickup, "pickup_zone_id", "left").join(dropoff, "dropoff_zone_id", "left")
+    airport = F.coalesce(F.col("pickup_airport"), F.lit(False)) | F.coalesce(F.col("dropoff_airport"), F.lit(False))
+    monthly = flagged.groupBy("year_month").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum(F.when(airport, F.col("trips")).otherwise(0)).cast("bigint").alias("airport_trips"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.coalesce(F.sum(F.when(airport, F.col("revenue"))), F.lit(0)).cast("double").alias("airport_revenue"),
+    )
+    return monthly.withColumns(
+        {
+            "airport_trip_share": F.try_divide(F.col("airport_trips").cast("double"), F.col("trips").cast("double")),
+            "airport_revenue_share": F.try_divide(F.col("airport_revenue"), F.col("revenue")),
+        }
+    )
+
+
 def payment_mix_by_month(fact: DataFrame) -> DataFrame:
     """Per month and payment type: trips, revenue and their shares of the month.
 

@@ -220,6 +220,12 @@ def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.borough_flows(star.fct_trips, star.dim_zone)
 
 
+def airport_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the trips and revenue that start or end at an airport zone."""
+    star = model(spark, folder).marts
+    return analytics.airport_share(star.fct_trips, star.dim_zone)
+
+
 def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Trips, revenue and their monthly shares per payment type."""
     return analytics.payment_mix_by_month(model(spark, folder).marts.fct_trips)

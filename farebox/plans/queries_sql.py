@@ -575,6 +575,27 @@ LEFT JOIN dim_zone dz ON f.dropoff_zone_id = dz.zone_id
 GROUP BY f.year_month, pz.borough, dz.borough""",
 )
 
+AIRPORT_SHARE_SQL = _with(
+    MART_CTES + ",",
+    f"""flagged AS (
+  SELECT f.year_month, f.total_amount,
+    coalesce(pz.service_zone IN ('Airports'), false) OR coalesce(dz.service_zone IN ('Airports'), false) AS airport
+  FROM fct_trips f
+  LEFT JOIN dim_zone pz ON f.pickup_zone_id = pz.zone_id
+  LEFT JOIN dim_zone dz ON f.dropoff_zone_id = dz.zone_id
+),
+monthly AS (
+  SELECT year_month, CAST(count(*) AS BIGINT) AS trips, CAST(count_if(airport) AS BIGINT) AS airport_trips,
+    {_exact_sum('total_amount')} AS revenue,
+    CAST(coalesce(SUM(CASE WHEN airport THEN {_exact('total_amount')} END), 0) AS DOUBLE) AS airport_revenue
+  FROM flagged GROUP BY year_month
+)
+SELECT year_month, trips, airport_trips, revenue, airport_revenue,
+  CAST(airport_trips AS DOUBLE) / NULLIF(CAST(trips AS DOUBLE), 0) AS airport_trip_share,
+  airport_revenue / NULLIF(revenue, 0) AS airport_revenue_share
+FROM monthly""",
+)
+
 PAYMENT_MIX_BY_MONTH_SQL = _with(
     MART_CTES,
     f"""SELECT year_month, payment_type, trips, CAST(revenue_exact AS DOUBLE) AS revenue,

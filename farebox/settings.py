@@ -50,6 +50,9 @@ SHORT_TRIP_MILES = 2.0
 MEDIUM_TRIP_MILES = 10.0
 LENGTH_BUCKETS = ("short", "medium", "long")
 
+# Service zones of the zone table whose zones are airports.
+AIRPORT_SERVICE_ZONES = ("Airports",)
+
 # A month whose rounded reject rate is strictly above this warns.
 REJECT_RATE_WARNING = 0.25
 
