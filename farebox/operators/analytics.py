@@ -214,14 +214,14 @@ def airport_share(
     )
 
 
-def payment_mix_by_month(fact: DataFrame) -> DataFrame:
-    """Per month and payment type: trips, revenue and their shares of the month.
+def monthly_mix(fact: DataFrame, key: str) -> DataFrame:
+    """Per month and value of ``key``: trips, revenue and their shares of the month.
 
     The month totals come from a window over the aggregated rows (a handful
     per month), with revenue summed as exact decimals, so the shares do not
-    depend on the order rows are added in.
+    depend on the order rows are added in. NULL keys form their own group.
     """
-    mix = fact.groupBy("year_month", "payment_type").agg(
+    mix = fact.groupBy("year_month", key).agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum(as_exact("total_amount")).alias("revenue_exact")
     )
     month = Window.partitionBy("year_month")
@@ -230,7 +230,7 @@ def payment_mix_by_month(fact: DataFrame) -> DataFrame:
     revenue = F.col("revenue_exact").cast("double")
     return mix.select(
         "year_month",
-        "payment_type",
+        key,
         "trips",
         revenue.alias("revenue"),
         F.try_divide(F.col("trips").cast("double"), month_trips).alias("trip_share"),
@@ -238,6 +238,16 @@ def payment_mix_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def payment_mix_by_month(fact: DataFrame) -> DataFrame:
+    """Per month and payment type: trips, revenue and their shares of the month."""
+    return monthly_mix(fact, "payment_type")
+
+
+def vendor_share_by_month(fact: DataFrame) -> DataFrame:
+    """Per month and vendor: trips, revenue and their shares of the month."""
+    return monthly_mix(fact, "vendor_id")
+
+
 def next_month(year_month: Column) -> Column:
     """The yyyymm number of the calendar month after ``year_month``."""
     return F.when(year_month % 100 == 12, (F.floor(year_month / 100) + 1) * 100 + 1).otherwise(year_month + 1)

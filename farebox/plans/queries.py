@@ -231,6 +231,11 @@ def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.payment_mix_by_month(model(spark, folder).marts.fct_trips)
 
 
+def vendor_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and their monthly shares per vendor."""
+    return analytics.vendor_share_by_month(model(spark, folder).marts.fct_trips)
+
+
 def zone_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's monthly trips and revenue against the month before."""
     return analytics.zone_revenue_change(model(spark, folder).marts.fct_trips)

@@ -596,17 +596,23 @@ SELECT year_month, trips, airport_trips, revenue, airport_revenue,
 FROM monthly""",
 )
 
-PAYMENT_MIX_BY_MONTH_SQL = _with(
-    MART_CTES,
-    f"""SELECT year_month, payment_type, trips, CAST(revenue_exact AS DOUBLE) AS revenue,
+def _monthly_mix(key: str) -> str:
+    return _with(
+        MART_CTES,
+        f"""SELECT year_month, {key}, trips, CAST(revenue_exact AS DOUBLE) AS revenue,
   CAST(trips AS DOUBLE) / NULLIF(CAST(sum(trips) OVER (PARTITION BY year_month) AS DOUBLE), 0) AS trip_share,
   CAST(revenue_exact AS DOUBLE)
     / NULLIF(CAST(sum(revenue_exact) OVER (PARTITION BY year_month) AS DOUBLE), 0) AS revenue_share
 FROM (
-  SELECT year_month, payment_type, CAST(count(*) AS BIGINT) AS trips, SUM({_exact('total_amount')}) AS revenue_exact
-  FROM fct_trips GROUP BY year_month, payment_type
+  SELECT year_month, {key}, CAST(count(*) AS BIGINT) AS trips, SUM({_exact('total_amount')}) AS revenue_exact
+  FROM fct_trips GROUP BY year_month, {key}
 ) AS mix""",
-)
+    )
+
+
+PAYMENT_MIX_BY_MONTH_SQL = _monthly_mix("payment_type")
+
+VENDOR_SHARE_BY_MONTH_SQL = _monthly_mix("vendor_id")
 
 ZONE_REVENUE_CHANGE_SQL = _with(
     MART_CTES + ",",
