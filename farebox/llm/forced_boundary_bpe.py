@@ -180,6 +180,18 @@ class TokenCodec:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ids and decoded, the text read back from them, encoding every text once."""
+        shared = self.shared
+
+        @F.arrow_udf("ids binary, decoded string")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts.to_pylist())
+            columns = [pa.array(ids, pa.binary()), pa.array(shared.value.decode(ids), pa.string())]
+            return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+        return both(text)
+
 
 def tokenize_documents(documents: DataFrame, path: str | None = None) -> DataFrame:
     """The columns doc_id and ids, the packed token ids of every row's whole ``text``."""
@@ -192,11 +204,11 @@ def token_digests(spark: SparkSession, sf_dir: str, path: str | None = None) ->
 
     Returns doc_id, n_tokens, ids_sha256 (of the packed ids) and decoded_sha256.
     """
-    ids = tokenize_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
-    decoded = TokenCodec(spark, path).decode(F.col("ids"))
-    return ids.select("doc_id", "ids", decoded.alias("decoded")).select(
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    coded = TokenCodec(spark, path).round_trip(F.col("text"))
+    return documents.select("doc_id", coded.alias("coded")).select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
