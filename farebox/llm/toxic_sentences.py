@@ -76,28 +76,37 @@ def fit_toxicity(texts: Sequence[str | None], toxic: np.ndarray, weight: np.ndar
     weighed; ordinary words then say nothing, however often they are repeated.
     Without labels of both kinds, all texts score alike and low.
     """
-    words = split_words(texts)
-    bounds = _sentences(words)
-    used = _features(words)
-    text_of = words.text[bounds[:-1]]
-    seen = np.unique(np.repeat(words.text[:, None], used.shape[1], axis=1) * (1 << FEATURE_BITS) + used)
-    column, text = seen & ((1 << FEATURE_BITS) - 1), seen >> FEATURE_BITS
-    count = np.bincount(column, minlength=1 << FEATURE_BITS)
-    toxic_count = np.bincount(column, toxic[text], minlength=1 << FEATURE_BITS)
+    size = 1 << FEATURE_BITS
+    count, toxic_count = np.zeros(size), np.zeros(size)
+    for part in slices(texts):
+        words = split_words(texts[part])
+        seen = np.unique(words.text[:, None] * size + _features(words))
+        count += np.bincount(seen % size, minlength=size)
+        toxic_count += np.bincount(seen % size, toxic[part][seen // size], minlength=size)
     prior = np.clip(toxic.mean() if toxic.size else 0, 0.01, 0.99)
     surplus = (toxic_count - count * prior) / np.sqrt(np.maximum(count, 1) * prior * (1 - prior))
     telling = (toxic_count >= 3) & (surplus > MIN_SURPLUS)
-    sentence = np.repeat(np.arange(bounds.size - 1), np.diff(bounds))
-    rows, columns = np.nonzero(telling[used])
-    feature, sentence = used[rows, columns], sentence[rows]
-    names, feature = np.unique(feature, return_inverse=True)
+
+    # Each telling feature with its sentence, and each sentence with its text.
+    features, sentences, owners, n_sentences = [], [], [], 0
+    for part in slices(texts):
+        words = split_words(texts[part])
+        bounds, used = _sentences(words), _features(words)
+        row, column = np.nonzero(telling[used])
+        features.append(used[row, column])
+        sentences.append(np.searchsorted(bounds, row, side="right") - 1 + n_sentences)
+        owners.append(words.text[bounds[:-1]] + part.start)
+        n_sentences += bounds.size - 1
+    nothing = np.zeros(0, np.int64)
+    names, feature = np.unique(np.concatenate([nothing, *features]), return_inverse=True)
+    sentence, text_of = np.concatenate([nothing, *sentences]), np.concatenate([nothing, *owners])
     share = np.clip((weight * toxic).sum() / max(weight.sum(), 1e-9), 1e-4, 0.5)
     per_text = max(1.0, text_of.size / max(1, len(texts)))
     w = np.zeros(names.size + 1)
     w[-1] = np.log(share / per_text)
     weight = weight / max(weight.sum(), 1e-9)
     m, v = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if 0 < toxic.sum() < toxic.size else 1):
         z = w[-1] + np.bincount(sentence, w[feature], text_of.size)
         total = np.bincount(text_of, np.logaddexp(0, z), len(texts))
         pull = np.where(toxic == 1, -1 / np.clip(np.expm1(np.minimum(total, 50)), 1e-6, None), 1.0) * weight
