@@ -12,11 +12,18 @@ from pyspark.sql import SparkSession
 
 import farebox
 
+#: Rows that Python workers get at once: whole texts are long, and each worker holds a batch.
+ROWS_PER_BATCH = 3000
+
 _shipped: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so it need not be installed there."""
+    """Send this package to the executors, once per application, so it need not be installed there.
+
+    Also sets the session's Arrow batches to a size that suits whole texts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = next(iter(farebox.__path__))

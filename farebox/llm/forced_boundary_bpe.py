@@ -26,7 +26,7 @@ from farebox.llm.words import BASE, HashIndex, mix, slices
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: Words within which byte-level BPE merges, as its vocabulary was trained.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 120_000
 NO_MERGE = np.iinfo(np.int64).max
 
 

@@ -29,7 +29,7 @@ LONGEST_PIECE = 7
 #: Longer words are scored in parts of this many bytes.
 PART_BYTES = 32
 SAMPLE_PER_LANGUAGE = 400
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 400_000
 
 _LETTER = re.compile(r"[^\W\d_]")
 

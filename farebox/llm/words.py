@@ -15,7 +15,7 @@ import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 400_000
 
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[128:] = True
@@ -54,7 +54,7 @@ class Words:
 
     def part_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the bytes from ``start`` to ``end``."""
-        _, inverse = _powers(max(21, int(self.data.size).bit_length()))
+        _, inverse = _powers(max(20, int(self.data.size).bit_length()))
         return mix((self.sums[end] - self.sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
     def hashes(self) -> np.ndarray:
@@ -74,7 +74,7 @@ def find_words(parts: Sequence[bytes]) -> Words:
     """Find the words of texts that are UTF-8 bytes in lower case."""
     ends = np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
-    powers, _ = _powers(max(21, int(data.size).bit_length()))
+    powers, _ = _powers(max(20, int(data.size).bit_length()))
     sums = np.zeros(data.size + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: data.size], out=sums[1:])
     inside = _WORD_BYTE[data]
