@@ -3,7 +3,8 @@
 Double sums depend on the order rows meet in, so two runs (or two engines) can
 disagree in the last bits. Every value is taken to 4 decimal places as a
 decimal, summed exactly, and only the result is turned back into a double.
-NaN and values too large for the decimal are skipped like NULL.
+NaN and infinities are skipped like NULL; a finite value too large for the
+decimal stops the job, so no amount is ever left out of a sum.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(18,4)"
+EXACT_TYPE = "decimal(28,4)"
 
 
 def as_exact(col: Column | str) -> Column:
-    """The value as a 4-place decimal; NULL for NULL, NaN, infinities and overflow."""
+    """The value as a 4-place decimal; NULL for NULL, NaN and infinities."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast(EXACT_TYPE)
+    too_large = F.raise_error(F.concat(F.lit("too large for an exact sum: "), c.cast("string"))).cast(EXACT_TYPE)
+    return F.when(F.abs(c) < F.lit(float("inf")), F.coalesce(c.try_cast(EXACT_TYPE), too_large))
 
 
 def exact_sum(col: Column | str) -> Column:

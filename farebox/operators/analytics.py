@@ -146,10 +146,14 @@ def trip_duration_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame
     is at most 1/10000 of the group size.
     """
     d = F.col("trip_duration_min")
-    return fact.groupBy("pickup_zone_id").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile_approx(d, 0.5, accuracy).alias("p50_duration_min"),
-        F.percentile_approx(d, 0.9, accuracy).alias("p90_duration_min"),
+    zones = fact.groupBy("pickup_zone_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.percentile_approx(d, [0.5, 0.9], accuracy).alias("durations")
+    )
+    return zones.select(
+        "pickup_zone_id",
+        "trips",
+        F.get("durations", 0).alias("p50_duration_min"),
+        F.get("durations", 1).alias("p90_duration_min"),
     )
 
 
@@ -256,21 +260,22 @@ def next_month(year_month: Column) -> Column:
 def zone_revenue_change(fact: DataFrame) -> DataFrame:
     """Per pickup zone and month: trips and revenue against the calendar month before.
 
-    Trips are summed per (month, zone) first; the small result is joined to
-    itself shifted by one month. When the zone had no trips in the month
+    Trips are summed per (month, zone) first; in that small result each month
+    looks back at the zone's row before it. When the zone had no trips in the month
     before (or that month is not loaded) the previous figures and changes are
     NULL. Revenue stays an exact decimal until the change is taken.
     """
     monthly = fact.groupBy(F.col("year_month").cast("int").alias("year_month"), "pickup_zone_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum(as_exact("total_amount")).alias("revenue_exact")
     )
-    previous = monthly.select(
-        next_month(F.col("year_month")).cast("int").alias("year_month"),
-        "pickup_zone_id",
-        F.col("trips").alias("prev_trips"),
-        F.col("revenue_exact").alias("prev_revenue_exact"),
+    before = Window.partitionBy("pickup_zone_id").orderBy("year_month")
+    follows = next_month(F.lag("year_month").over(before)) == F.col("year_month")
+    joined = monthly.withColumns(
+        {
+            "prev_trips": F.when(follows, F.lag("trips").over(before)),
+            "prev_revenue_exact": F.when(follows, F.lag("revenue_exact").over(before)),
+        }
     )
-    joined = monthly.join(previous, ["year_month", "pickup_zone_id"], "left")
     return joined.select(
         "year_month",
         "pickup_zone_id",
@@ -283,6 +288,42 @@ def zone_revenue_change(fact: DataFrame) -> DataFrame:
     )
 
 
+def zone_hour_heatmap(fact: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trips per pickup zone, day of the week (Sunday 1 to Saturday 7) and hour.
+
+    ``days`` counts that weekday's days in the calendar, days without trips
+    included, so ``trips_per_day`` is comparable between weekdays.
+    """
+    keys = ["pickup_zone_id", "pickup_dow", "pickup_hour"]
+    trips = fact.withColumn("pickup_dow", F.dayofweek("pickup_date")).groupBy(*keys).agg(F.count("*").alias("trips"))
+    days = calendar.groupBy(F.dayofweek("date_day").alias("pickup_dow")).agg(F.count("*").alias("days"))
+    labels = zones.select(F.col("zone_id").alias("pickup_zone_id"), "borough", "zone_name")
+    labelled = trips.join(F.broadcast(days), "pickup_dow").join(broadcast_if_small(labels), "pickup_zone_id", "left")
+    return labelled.select(
+        "pickup_zone_id",
+        "borough",
+        "zone_name",
+        "pickup_dow",
+        F.col("pickup_hour").cast("bigint").alias("pickup_hour"),
+        "trips",
+        "days",
+        (F.col("trips") / F.col("days")).alias("trips_per_day"),
+    )
+
+
+def tip_rate_by_zone_hour(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean tip rate per pickup zone and hour, every trip with a finite tip rate weighing the same."""
+    rates = (
+        fact.where(F.abs("tip_rate") < F.lit(float("inf")))
+        .groupBy("pickup_zone_id", F.col("pickup_hour").cast("bigint").alias("pickup_hour"))
+        .agg(F.count("*").alias("trips"), F.round(exact_mean("tip_rate"), 4).alias("avg_tip_rate"))
+    )
+    labels = zones.select(F.col("zone_id").alias("pickup_zone_id"), "borough", "zone_name")
+    return rates.join(broadcast_if_small(labels), "pickup_zone_id", "left").select(
+        "pickup_zone_id", "borough", "zone_name", "pickup_hour", "trips", "avg_tip_rate"
+    )
+
+
 def zone_pair_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Origin-destination matrix per month with both zones' display names."""
     pairs = fact.groupBy("year_month", "pickup_zone_id", "dropoff_zone_id").agg(

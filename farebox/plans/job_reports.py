@@ -67,10 +67,10 @@ def report_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_limit(spark: SparkSession, folder: str, year: int = 2024, month: int = 1, n: int = 1000) -> DataFrame:
-    """Clean a month on its first n raw rows only; the stored quality report of that run."""
+    """Clean a month on its first n raw rows only; the quality report of that run."""
     warehouse, raw = new_warehouse(spark, "sample-limit"), raw_tables(spark, folder)
-    jobs.clean_month(warehouse, raw, year, month, sample=n)
-    return warehouse.reports().where((F.col("year") == year) & (F.col("month") == month)).select(
+    report = jobs.clean_month(warehouse, raw, year, month, sample=n)
+    return jobs.report_frame(spark, [report]).select(
         "year", "month", "rows_in", "rows_out", "rows_rejected", "reject_rate"
     )
 

@@ -1,22 +1,23 @@
 """The monthly jobs: clean a month, load it, build the marts, and the runs that chain them.
 
 Each job reads the raw tables through ``RawTables`` and writes through a
-``TripWarehouse``. Counts a job needs (rows in, rows out, rows loaded) are
-gathered with ``observe`` while the data is written, so no job scans its
-input a second time just to count it.
+``TripWarehouse``. A month's rows are counted before anything is written, in a
+pass that reads only the columns the validity rules need, so a month without
+valid rows is known before it could replace a good one.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
-from functools import reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.numeric import as_exact
-from farebox.functions.sizing import broadcast_if_small
+from farebox.functions.sizing import broadcast_if_small, written_copy
 from farebox.operators import checks, derive, enrich, marts, validity
 from farebox.plans.lake import EmptyMonthError, TripWarehouse
 from farebox.settings import LIMITS, REJECT_RATE_WARNING, ValidityLimits
@@ -108,24 +109,27 @@ def clean_month(
 ) -> MonthReport:
     """Clean one month: scan its current files, validate, enrich, write, report.
 
-    Writes the month's partition of the clean folder (replacing only that
-    month), overwrites the clean zone folder and stores the month's report.
-    ``sample`` keeps any ``sample`` raw rows before validation (a quick trial,
-    not a random sample); 0 or None means all rows. ``delivery`` cleans an
-    earlier delivery of the month instead of its latest one. ``landing_log``
-    replaces the landing log, e.g. with the files a stream has taken in so far.
+    Replaces the month's partition of the clean folder, also when no row is
+    valid (it is then empty, and its report says 0), overwrites the clean zone
+    folder and stores the month's report. ``sample`` keeps any ``sample`` raw
+    rows before validation (a quick trial, not a random sample); its rows go to
+    a staging folder, and neither the month nor its report is touched. 0 or None
+    means all rows. ``delivery`` cleans an earlier delivery of the month instead
+    of its latest one. ``landing_log`` replaces the landing log, e.g. with the
+    files a stream has taken in so far.
     """
     spark = warehouse.spark
     derived = month_rows(raw, year, month, sample=sample, delivery=delivery, landing_log=landing_log)
-    counted = Observation(f"clean_{year}{month:02d}_{id(derived)}")
-    observed = derived.observe(
-        counted, F.count(F.lit(1)).alias("rows_in"), F.count_if(validity.is_valid(limits)).alias("rows_out")
-    )
+    if sample:  # any rows will do, but the same ones must be counted and written
+        derived = written_copy(derived, "sample")
+    counts = derived.agg(F.count("*").alias("rows_in"), F.count_if(validity.is_valid(limits)).alias("rows_out")).first()
+    report = MonthReport(year, month, counts["rows_in"], counts["rows_out"])
     zone_rows = clean_zones(spark, raw)
-    clean = enrich.enrich_trips(validity.valid_trips(observed, limits), zone_rows)
-    warehouse.write_trips(clean)
-    metrics = counted.get
-    report = MonthReport(year, month, int(metrics["rows_in"]), int(metrics["rows_out"]))
+    clean = enrich.enrich_trips(validity.valid_trips(derived, limits), zone_rows)
+    if sample:
+        clean.write.parquet(warehouse.staging_path(f"sample-{uuid.uuid4().hex}"))
+        return report
+    warehouse.write_month(clean, year, month)
     warehouse.write_zones(zone_rows)
     warehouse.store_reports(report_frame(spark, [report]))
     if report.warn:
@@ -217,20 +221,12 @@ def hourly_from_parts(parts: DataFrame) -> DataFrame:
 
 def _write_fact(warehouse: TripWarehouse, fact: DataFrame) -> None:
     """Fact table partitioned by year_month, files sorted by pickup zone then payment type."""
-    (
-        fact.hint("rebalance", "year_month")
-        .sortWithinPartitions("year_month", "pickup_zone_id", "payment_type")
-        .write.mode("overwrite")
-        .partitionBy("year_month")
-        .saveAsTable(warehouse.qualified("fct_trips"))
-    )
+    rows = fact.hint("rebalance", "year_month").sortWithinPartitions("year_month", "pickup_zone_id", "payment_type")
+    warehouse.replace_table("fct_trips", rows, "year_month")
 
 
 def _write_table(warehouse: TripWarehouse, df: DataFrame, name: str, partition: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition:
-        writer = writer.partitionBy(partition)
-    writer.saveAsTable(warehouse.qualified(name))
+    warehouse.replace_table(name, df, partition)
 
 
 def staging_views(warehouse: TripWarehouse) -> tuple[str, str]:
@@ -260,7 +256,7 @@ def built_marts(warehouse: TripWarehouse) -> checks.Marts:
 def run_checks(warehouse: TripWarehouse, stop_on_error: bool = False) -> DataFrame:
     """Run the thirty checks over the built relations; returns the stored results."""
     suite = checks.check_suite(built_marts(warehouse))
-    path = warehouse.staging_path(f"check_suite-{id(suite)}")
+    path = warehouse.staging_path(f"check_suite-{uuid.uuid4().hex}")
     suite.write.mode("overwrite").parquet(path)
     results = warehouse.spark.read.parquet(path)
     if stop_on_error:
@@ -366,50 +362,41 @@ def rebuild_months(
 ) -> list[MonthReport]:
     """Clean and load several months in one job, then build the marts once.
 
-    Each month's files are conformed separately and tagged with their own
-    month before the months are stacked, so a row is always checked against
-    its own file's month. All months are cleaned in one pass and one write;
-    loads then run in order and stop at the first failing month (months
-    before it stay loaded, later ones are not touched).
+    The result is that of cleaning and loading the months one after another: a
+    month listed twice is loaded once, and the job stops at the first month
+    that has no files or no clean rows, with the months before it loaded and
+    those after it untouched. All months are counted in one pass over the raw
+    feeds and cleaned in another, however many are listed; each row is checked
+    against its own file's month.
     """
     spark = warehouse.spark
-    months = list(months) if months is not None else months_with_data(raw)
-    present, missing_at = [], None
-    for ym in months:
-        try:
-            landing.month_file_ids(raw.landing, ym)
-        except landing.MonthHasNoFilesError:
-            missing_at = ym
-            break
-        present.append(ym)
-    reports: list[MonthReport] = []
-    if present:
-        parts = [trips.conform_month(raw.trip_feeds, raw.landing, ym // 100, ym % 100) for ym in present]
-        conformed = reduce(DataFrame.unionByName, parts)
-        derived = derive.derive_trip_columns(conformed)
-        source, valid = F.col("source_year_month"), validity.is_valid(limits)
-        counted = Observation(f"rebuild_{id(derived)}")
-        observed = derived.observe(
-            counted,
-            *[F.count_if(source == ym).alias(f"in_{ym}") for ym in present],
-            *[F.count_if((source == ym) & valid).alias(f"out_{ym}") for ym in present],
-        )
+    months = list(dict.fromkeys(months if months is not None else months_with_data(raw)))
+    delivered = set(months_with_data(raw))
+    present = list(takewhile(delivered.__contains__, months))
+    source = F.col("source_year_month")
+    derived = derive.derive_trip_columns(trips.conform_trips(raw.trip_feeds, raw.landing)).where(source.isin(present))
+    counted = derived.groupBy(source).agg(
+        F.count("*").alias("rows_in"), F.count_if(validity.is_valid(limits)).alias("rows_out")
+    )
+    counts = {r["source_year_month"]: (r["rows_in"], r["rows_out"]) for r in counted.collect()}
+    reports = [MonthReport(ym // 100, ym % 100, *counts.get(ym, (0, 0))) for ym in present]
+    good = list(takewhile(lambda report: report.rows_out > 0, reports))
+    if good:
         zone_rows = clean_zones(spark, raw)
-        clean = enrich.enrich_trips(validity.valid_trips(observed, limits), zone_rows)
-        warehouse.write_trips(clean)
-        metrics = counted.get
-        for ym in present:
-            reports.append(MonthReport(ym // 100, ym % 100, int(metrics[f"in_{ym}"]), int(metrics[f"out_{ym}"])))
+        kept = derived.where(source.isin([report.year_month for report in good]))
+        warehouse.write_trips(enrich.enrich_trips(validity.valid_trips(kept, limits), zone_rows))
         warehouse.write_zones(zone_rows)
-        warehouse.store_reports(report_frame(spark, reports))
+        warehouse.store_reports(report_frame(spark, good))
         load_zones(warehouse, raw)
-    for report in reports:
+    for report in good:
         load_month(warehouse, report.year, report.month)
-    if missing_at is not None:
-        raise landing.MonthHasNoFilesError(f"no data file delivered for month {missing_at}")
+    if len(good) < len(months):  # cleaning and loading the next month alone raises what stops the job
+        failing = months[len(good)]
+        clean_month(warehouse, raw, failing // 100, failing % 100, limits=limits)
+        load_month(warehouse, failing // 100, failing % 100)
     if build:
         build_marts(warehouse, stop_on_error)
-    return reports
+    return good
 
 
 def drop_month(warehouse: TripWarehouse, year_month: int, stop_on_error: bool = False) -> DataFrame:

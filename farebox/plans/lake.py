@@ -10,14 +10,16 @@ A ``TripWarehouse`` is rooted at one shared folder. It holds
 
 Tables are plain Parquet tables, so replacing a month is a static
 ``INSERT OVERWRITE ... PARTITION``: it clears the month even when the new rows
-are none, and never touches another month. One writer at a time is assumed.
+are none, and never touches another month. Each table has its own folder under
+the root, so a process whose catalog does not know the tables yet opens them from
+there. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -111,11 +113,41 @@ class TripWarehouse:
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def table_path(self, name: str) -> str:
+        return f"{self.catalog_path}/{name}"
+
     def table(self, name: str) -> DataFrame:
+        self.exists(name)
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        """Whether the table is there; one that an earlier process left is opened from its folder."""
+        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return True
+        try:
+            schema = self.spark.read.parquet(self.table_path(name)).schema
+        except AnalysisException:  # no folder, or no data in it yet
+            return False
+        self.create_table(name, schema)
+        if "year_month" in schema.names:
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+        return True
+
+    def create_table(self, name: str, schema: T.StructType) -> None:
+        """Create a table over its folder, by year_month if it has that column."""
+        self.ensure()
+        columns = [f"`{f.name}` {_sql_type(f)}" for f in schema.fields if f.name != "year_month"]
+        by_month = "year_month" in schema.names
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} ({', '.join(columns + ['`year_month` bigint'] * by_month)}) USING parquet "
+            f"{'PARTITIONED BY (year_month) ' if by_month else ''}LOCATION '{self.table_path(name)}'"
+        )
+
+    def replace_table(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
+        """Replace a whole table, keeping its folder."""
+        self.ensure()
+        writer = rows.write.mode("overwrite").option("path", self.table_path(name))
+        (writer.partitionBy(partition) if partition else writer).saveAsTable(self.qualified(name))
 
     # Namespaces and the trips table -------------------------------------------
 
@@ -133,8 +165,7 @@ class TripWarehouse:
             if parts != ["year_month"]:
                 raise TablePartitioningError(f"{name} is partitioned by {parts}, expected ['year_month']")
             return
-        columns = ", ".join(f"`{f.name}` {_sql_type(f)}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year_month)")
+        self.create_table(TRIPS_TABLE, schema)
 
     # Clean folder ---------------------------------------------------------------
 
@@ -152,6 +183,11 @@ class TripWarehouse:
             .parquet(self.clean_trips_path)
         )
 
+    def write_month(self, clean: DataFrame, year: int, month: int) -> None:
+        """Replace one month of the clean folder; no rows leave it empty."""
+        rows = clean.drop("year", "month").hint("rebalance")
+        rows.write.mode("overwrite").parquet(f"{self.clean_trips_path}/year={int(year)}/month={int(month)}")
+
     def clean_trips(self) -> DataFrame:
         return self.spark.read.parquet(self.clean_trips_path)
 
@@ -193,18 +229,16 @@ class TripWarehouse:
         """Replace exactly one month of the trips table with ``rows`` and verify the counts.
 
         The month is refused before the table is touched when the expected
-        count is 0. Required columns are checked on the values, rows are
-        counted while they are written, and the report's, the loader's and
-        the table's counts must then agree.
+        count is 0. Required columns are checked on the values. The report's
+        count, the rows in the written files and the rows that the table
+        shows must then agree.
         """
         if expected == 0:
             raise EmptyMonthError(f"month {year_month} has no clean rows; its partition is left as it is")
         typed = rows.select(*[F.col(c).cast(t) for c, t in _table_types(rows)])
         self.ensure_trips_table(typed.schema)
         checked = require_not_null(typed, REQUIRED_TABLE_COLUMNS)
-        written = Observation(f"load_{year_month}_{id(checked)}")
-        observed = checked.observe(written, F.count(F.lit(1)).alias("rows"))
-        clustered = observed.hint("rebalance").sortWithinPartitions("pickup_zone_id", "payment_type")
+        clustered = checked.hint("rebalance").sortWithinPartitions("pickup_zone_id", "payment_type")
         view = f"load_{self.database}_{year_month}"
         clustered.drop("year_month").createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in TABLE_COLUMNS if c != "year_month")
@@ -213,7 +247,7 @@ class TripWarehouse:
             f"SELECT {columns} FROM {view}"
         )
         self.spark.catalog.dropTempView(view)
-        loaded = int(written.get["rows"])
+        loaded = self.spark.read.parquet(f"{self.table_path(TRIPS_TABLE)}/year_month={int(year_month)}").count()
         in_table = self.count_month(year_month)
         if not expected == loaded == in_table:
             raise LoadVerificationError(year_month, expected, loaded, in_table)
@@ -229,11 +263,7 @@ class TripWarehouse:
         """
         self.ensure()
         if not self.exists(name):
-            columns = ", ".join(f"`{f.name}` {_sql_type(f)}" for f in rows.schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE {self.qualified(name)} ({columns}, `year_month` bigint) "
-                "USING parquet PARTITIONED BY (year_month)"
-            )
+            self.create_table(name, T.StructType([*rows.schema.fields, T.StructField("year_month", T.LongType())]))
         view = f"replace_{self.database}_{name}_{year_month}"
         rows.createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in rows.columns)
@@ -245,7 +275,10 @@ class TripWarehouse:
 
     def drop_month(self, year_month: int) -> None:
         """Remove one month from the trips table; dropping an absent month changes nothing."""
-        if self.exists(TRIPS_TABLE):
+        if self.exists(TRIPS_TABLE) and self.count_month(year_month):
+            # Dropping a partition leaves its files, so they are replaced by none first.
+            columns = [f for f in self.trips().schema.fields if f.name != "year_month"]
+            self.replace_month(TRIPS_TABLE, self.spark.createDataFrame([], T.StructType(columns)), year_month)
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(TRIPS_TABLE)} DROP IF EXISTS PARTITION (year_month = {int(year_month)})"
             )
@@ -261,13 +294,8 @@ class TripWarehouse:
 
     def load_zones(self, zone_table: DataFrame) -> int:
         """Replace the whole zone table; a NULL zone_id fails the load. Returns the row count."""
-        self.ensure()
-        checked = require_not_null(zone_table, ("zone_id",))
-        written = Observation(f"zones_{self.database}_{id(checked)}")
-        checked.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(
-            self.qualified(ZONES_TABLE)
-        )
-        return int(written.get["rows"])
+        self.replace_table(ZONES_TABLE, require_not_null(zone_table, ("zone_id",)))
+        return self.zones().count()
 
     def zones(self) -> DataFrame:
         return self.table(ZONES_TABLE)

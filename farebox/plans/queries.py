@@ -241,6 +241,16 @@ def zone_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zone_revenue_change(model(spark, folder).marts.fct_trips)
 
 
+def zone_hour_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    star = model(spark, folder).marts
+    return analytics.zone_hour_heatmap(star.fct_trips, star.dim_zone, star.dim_date)
+
+
+def tip_rate_by_zone_hour(spark: SparkSession, folder: str) -> DataFrame:
+    star = model(spark, folder).marts
+    return analytics.tip_rate_by_zone_hour(star.fct_trips, star.dim_zone)
+
+
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     star = model(spark, folder).marts
     return analytics.zone_pair_flows(star.fct_trips, star.dim_zone)
