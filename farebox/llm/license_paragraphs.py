@@ -164,6 +164,10 @@ def fit_licenses(ordinary: Sequence[str], steps: int = 200) -> LicenseModel:
     rows += [(v, CLASSES.index(UNKNOWN)) for text in others for v in _varied(draw, text, 60)]
     plain = _table(index, ordinary) if len(ordinary) else np.zeros((0, index.keys.size), np.float32)
     plain = plain[(plain @ own.T / own.sum(axis=1)).max(axis=1, initial=0) < LEAST_SIMILARITY]
+    # Words of the notices in any order say nothing about a licence; phrases do.
+    said = np.array(" ".join([text for text, _ in notices] + others).split())
+    jumbled = _table(index, [" ".join(draw.choice(said, draw.integers(5, 25))) for _ in range(600)])
+    plain = np.concatenate([plain, jumbled])
     x = np.concatenate([_table(index, [text for text, _ in rows]), plain, np.zeros((20, index.keys.size), np.float32)])
     y = np.array([c for _, c in rows] + [CLASSES.index(ORDINARY)] * (len(plain) + 20))
     apart = np.arange(y.size) % 4 == 3
