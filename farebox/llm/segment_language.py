@@ -69,11 +69,8 @@ def _parts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _lattice(words: Words, start: np.ndarray, length: np.ndarray, index: HashIndex) -> Iterator[tuple]:
     """For every end and size of a piece: both, and the piece that each part has there (-1: none)."""
-    for end in range(1, int(length.max(initial=0)) + 1):
-        reach = int(np.searchsorted(-length, -end, side="right"))
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
-            at = start[:reach] + end
-            yield end, size, index.find(words.part_hash(at - size, at))
+    for end, size, hashes in words.hashes_inside(start, length, LONGEST_PIECE):
+        yield end, size, index.find(hashes)
 
 
 @dataclass
@@ -83,6 +80,25 @@ class LanguageModel:
     #: A row for each piece, a column for each language; one more row of zeros.
     chances: np.ndarray
 
+    def _likelihood(self, words: Words, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The sum over all segmentations of each part, a column for each language.
+
+        A piece reaches back few bytes, so only that many prefix sums are held.
+        """
+        sums = np.zeros((LONGEST_PIECE + 1, start.size, len(self.languages)))
+        sums[0] = 1
+        whole = np.ones(sums.shape[1:])
+        for end, size, piece in _lattice(words, start, length, self.index):
+            here, before = sums[end % len(sums)], sums[(end - size) % len(sums)]
+            if size == 1:  # every byte is a piece
+                np.multiply(before[: piece.size], self.chances.take(piece, axis=0), out=here[: piece.size])
+            else:
+                known = np.flatnonzero(piece >= 0)
+                here[known] += before.take(known, axis=0) * self.chances.take(piece[known], axis=0)
+            if size == min(end, LONGEST_PIECE):
+                whole[: piece.size] = here[: piece.size]
+        return whole
+
     def score(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its probability among all."""
         best, score = [np.zeros(0, object)], [np.zeros(0)]
@@ -90,11 +106,8 @@ class LanguageModel:
         for part in slices(texts, SLICE_CHARS):
             words = split_words(texts[part])
             start, length, (which, word) = _parts(words)
-            likelihood = np.zeros((PART_BYTES + 1, start.size, len(self.languages)))
-            likelihood[0] = 1
-            for end, size, piece in _lattice(words, start, length, self.index):
-                likelihood[end, : piece.size] += likelihood[end - size, : piece.size] * self.chances[piece]
-            each = np.log(np.maximum(likelihood[length, np.arange(length.size)], 1e-300))
+            whole = self._likelihood(words, start, length)
+            each = np.log(np.maximum(whole, 1e-300))
             total = sums_by(each[which], np.searchsorted(words.text[word], np.arange(words.n_texts + 1)))
             total -= total.max(axis=1, keepdims=True, initial=-np.inf) if self.languages else 0
             share = np.exp(total)

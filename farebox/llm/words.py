@@ -30,10 +30,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    grow = lambda b: np.multiply.accumulate(np.r_[np.uint64(1), np.full((1 << bits) - 1, b, np.uint64)])
-    return grow(BASE), grow(inverse)
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` with exponents below 2**16, and with the multiples of 2**16 below 2**32."""
+    grow = lambda b: np.multiply.accumulate(np.r_[np.uint64(1), np.full(0xFFFF, b, np.uint64)])
+    return grow(base), grow(pow(base, 1 << 16, 1 << 64))
+
+
+def _first_powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of ``BASE``."""
+    low, high = _power_tables(int(BASE))
+    return np.multiply.outer(high[: (n >> 16) + 1], low[: min(n, low.size)]).ravel()[:n]
+
+
+def _inverse_power(exponent: np.ndarray) -> np.ndarray:
+    low, high = _power_tables(pow(int(BASE), -1, 1 << 64))
+    return high[exponent >> 16] * low[exponent & 0xFFFF]
 
 
 @dataclass
@@ -54,8 +65,23 @@ class Words:
 
     def part_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of the bytes from ``start`` to ``end``."""
-        _, inverse = _powers(max(20, int(self.data.size).bit_length()))
-        return mix((self.sums[end] - self.sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+        return mix((self.sums[end] - self.sums[start]) * _inverse_power(start) + (end - start).astype(np.uint64))
+
+    def hashes_inside(self, start: np.ndarray, length: np.ndarray, longest: int) -> Iterator[tuple]:
+        """Hashes of all pieces, up to ``longest`` bytes, of parts that are sorted by length, longest first.
+
+        Yields, for every end of a piece in its part and every size: both, and
+        the hashes for the parts that reach so far.
+        """
+        inverse, step = _inverse_power(start), _inverse_power(np.ones(1, np.int64))
+        passed = [(self.sums[start], inverse)]
+        for end in range(1, int(length.max(initial=0)) + 1):
+            reach = int(np.searchsorted(-length, -end, side="right"))
+            inverse = inverse[:reach] * step
+            here = self.sums[start[:reach] + end]
+            for size, (before, power) in enumerate(reversed(passed), 1):
+                yield end, size, mix((here - before[:reach]) * power[:reach] + np.uint64(size))
+            passed = [*passed, (here, inverse)][-longest:]
 
     def hashes(self) -> np.ndarray:
         return self.part_hash(self.start, self.end)
@@ -74,9 +100,10 @@ def find_words(parts: Sequence[bytes]) -> Words:
     """Find the words of texts that are UTF-8 bytes in lower case."""
     ends = np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
-    powers, _ = _powers(max(20, int(data.size).bit_length()))
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: data.size], out=sums[1:])
+    np.add(data, 1, out=sums[1:], dtype=np.uint64)
+    sums[1:] *= _first_powers(data.size)
+    np.cumsum(sums, out=sums)
     inside = _WORD_BYTE[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     start, end = edges[::2], edges[1::2]
