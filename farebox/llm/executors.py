@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 
 import farebox
 
-#: Rows that Python workers get at once: whole texts are long, and each worker holds a batch.
+#: Rows, and bytes of them, that Python workers get at once: whole texts are long, and each worker holds a batch.
 ROWS_PER_BATCH = 3000
+BYTES_PER_BATCH = "2m"
 
 _shipped: set[str] = set()
 
@@ -24,6 +25,7 @@ def ship_library(spark: SparkSession) -> None:
     Also sets the session's Arrow batches to a size that suits whole texts.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = next(iter(farebox.__path__))
