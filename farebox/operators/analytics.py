@@ -95,15 +95,24 @@ def weighted_ticket(daily_zone: DataFrame) -> DataFrame:
     )
 
 
-def hourly_demand_per_day(hourly: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Hourly trips divided by the number of weekdays or weekend days in the calendar."""
-    days = calendar.groupBy("is_weekend").agg(F.count(F.lit(1)).alias("days"))
-    joined = hourly.join(F.broadcast(days), "is_weekend", "left")
-    return joined.select(
+def hourly_demand_per_day(fact: DataFrame) -> DataFrame:
+    """Hourly trips divided by the number of weekdays or weekend days in the calendar.
+
+    The calendar runs from the first to the last pickup date of all trips. Each
+    hour keeps its own bounds, so one pass over the trips gives both, and only
+    the few hourly rows are looked at together.
+    """
+    hourly = fact.groupBy("pickup_hour", "is_weekend").agg(
+        F.count(F.lit(1)).alias("trips"), F.min("pickup_date").alias("first"), F.max("pickup_date").alias("last")
+    )
+    all_hours = Window.partitionBy()
+    calendar = F.sequence(F.min("first").over(all_hours), F.max("last").over(all_hours))
+    days = F.filter("calendar", lambda day: F.dayofweek(day).isin(1, 7) == F.col("is_weekend"))
+    return hourly.withColumn("calendar", calendar).select(
         "pickup_hour",
         "is_weekend",
         "trips",
-        F.coalesce("days", F.lit(0)).cast("bigint").alias("days"),
+        F.size(days).cast("bigint").alias("days"),
     ).withColumn("trips_per_day", F.try_divide(F.col("trips").cast("double"), F.col("days").cast("double")))
 
 

@@ -278,9 +278,9 @@ def build_marts(warehouse: TripWarehouse, stop_on_error: bool = False) -> DataFr
     _write_fact(warehouse, marts.fct_trips(stg))
     _write_table(warehouse, marts.dim_zone(spark.table(zones_view)), "dim_zone")
     fact = warehouse.table("fct_trips")
-    _write_table(warehouse, marts.dim_date(fact), "dim_date")
     _write_table(warehouse, daily_zone_parts(fact), DAILY_PARTS, "year_month")
     _write_table(warehouse, hourly_parts(fact), HOURLY_PARTS, "year_month")
+    _write_table(warehouse, marts.dim_date(warehouse.table(DAILY_PARTS)), "dim_date")
     dim = warehouse.table("dim_zone")
     _write_table(warehouse, daily_zone_from_parts(warehouse.table(DAILY_PARTS), dim), "agg_daily_zone")
     _write_table(warehouse, hourly_from_parts(warehouse.table(HOURLY_PARTS)), "agg_hourly_demand")
@@ -312,8 +312,7 @@ def refresh_month_marts(warehouse: TripWarehouse, year_month: int) -> None:
     month_fact = warehouse.table("fct_trips").where(F.col("year_month") == year_month)
     _overwrite_partition(warehouse, daily_zone_parts(month_fact), DAILY_PARTS, year_month)
     _overwrite_partition(warehouse, hourly_parts(month_fact), HOURLY_PARTS, year_month)
-    fact = warehouse.table("fct_trips")
-    _write_table(warehouse, marts.dim_date(fact), "dim_date")
+    _write_table(warehouse, marts.dim_date(warehouse.table(DAILY_PARTS)), "dim_date")
     dim = warehouse.table("dim_zone")
     _write_table(warehouse, daily_zone_from_parts(warehouse.table(DAILY_PARTS), dim), "agg_daily_zone")
     _write_table(warehouse, hourly_from_parts(warehouse.table(HOURLY_PARTS)), "agg_hourly_demand")

@@ -74,6 +74,12 @@ class TripModel:
     def trips_table(self) -> DataFrame:
         return marts.table_rows(self.clean)
 
+    def month_table(self, year_month: int) -> DataFrame:
+        """One month's rows of the trips table; only that month's files are read."""
+        rows = trips.conform_month(self.raw.trip_feeds, self.landing, year_month // 100, year_month % 100)
+        valid = validity.valid_trips(derive.derive_trip_columns(rows), self.limits)
+        return marts.table_rows(enrich.enrich_trips(valid, self.zones))
+
     @cached_property
     def zone_table(self) -> DataFrame:
         return marts.zone_table_rows(self.zones)
@@ -106,8 +112,7 @@ class TripModel:
     def written_marts(self) -> Marts:
         """The star over a copy of the trips table written once to the shared folder.
 
-        Reports that pass over several relations (the data checks) read the
-        copy, so the raw files are cleaned and validated once, not once per
-        relation. Writing the copy runs a job when this is first asked for.
+        The whole check suite passes over every relation many times. It reads
+        the copy, so the raw files are cleaned and validated once. Writing the copy runs a job when this is first asked for.
         """
         return self.star(trips_table=written_copy(self.trips_table, "trips-table"))

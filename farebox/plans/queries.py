@@ -115,7 +115,7 @@ def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_month(spark: SparkSession, folder: str, year_month: int = 202402) -> DataFrame:
     """Rows of one month in the trips table holding every month."""
-    return audits.count_month(model(spark, folder).trips_table, year_month)
+    return audits.count_month(model(spark, folder).month_table(year_month), year_month)
 
 
 def rows_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,8 +186,8 @@ def weighted_ticket(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_demand_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    star = model(spark, folder).marts
-    return analytics.hourly_demand_per_day(star.agg_hourly_demand, star.dim_date)
+    """Trips per hour and kind of day, per such day of the calendar."""
+    return analytics.hourly_demand_per_day(model(spark, folder).marts.fct_trips)
 
 
 def weighted_tip_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,27 +259,27 @@ def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
 # Checks ------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_not_null(model(spark, folder).written_marts)
+    return checks.check_not_null(model(spark, folder).marts)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_unique(model(spark, folder).written_marts)
+    return checks.check_unique(model(spark, folder).marts)
 
 
 def check_unique_combination(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_unique_combination(model(spark, folder).written_marts)
+    return checks.check_unique_combination(model(spark, folder).marts)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_relationships(model(spark, folder).written_marts)
+    return checks.check_relationships(model(spark, folder).marts)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_accepted_values(model(spark, folder).written_marts)
+    return checks.check_accepted_values(model(spark, folder).marts)
 
 
 def check_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_accepted_range(model(spark, folder).written_marts)
+    return checks.check_accepted_range(model(spark, folder).marts)
 
 
 def check_negative_revenue(spark: SparkSession, folder: str) -> DataFrame:

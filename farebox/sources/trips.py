@@ -108,7 +108,8 @@ def conform_trips(feeds: dict[str, DataFrame], landing: DataFrame) -> DataFrame:
 
 
 def conform_month(feeds: dict[str, DataFrame], landing: DataFrame, year: int, month: int) -> DataFrame:
-    """One month's current rows, conformed; the files are pruned at the scan."""
-    ids = month_file_ids(landing, year * 100 + month)
+    """One month's current rows, conformed; the files are pruned at the scan. A month without files has no rows."""
+    files = current_files(landing.where(F.col("year_month") == year * 100 + month))
+    ids = [r[FILE_ID] for r in files.select(FILE_ID).collect()]
     rows = conform_feeds({k: f.where(F.col(FILE_ID).isin(ids)) for k, f in feeds.items()})
     return rows.select(*CONFORMED_COLUMNS, F.lit(year * 100 + month).cast("int").alias("source_year_month"))
