@@ -1,18 +1,15 @@
 """Benchmark decontamination: find passages of benchmark items in documents, edits included.
 
-Every window of a document that is as long as an item is compared with it, in
-words. A random walk over a window (the CGK embedding) turns edit distance into
-Hamming distance: it writes the current word at every step and moves on or
-stays by a random bit of that word, so two windows fall back into step soon
-after an edit. A few steps are sampled as a key, and windows that share a key
-with an item are candidates. Walk and sample are repeated until near copies are
-found with the target recall; the exact edit distance then decides.
+An item is cut into one piece more than a copy of it may have edits, so every
+copy holds at least one piece unchanged. Each place where a document has a piece
+of an item is a candidate. The edit distance, in words, between the item and the
+best-fitting stretch of the document around that place then decides.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,74 +23,67 @@ from farebox.llm.words import BASE, HashIndex, mix, slices, split_words
 
 #: Words of an item that may be changed, dropped or added in a copy of it.
 EDIT_SHARE = 0.2
-SAMPLED_STEPS = 3
-REPEATS = 32
-STEPS_PER_WORD = 2
 ITEMS_PER_BLOCK = 50_000
+#: Candidates, and words of documents around them, that are compared at once.
+CANDIDATES_AT_ONCE = 200_000
+WORDS_AT_ONCE = 500_000
 LEAK = "array<struct<item_id: long, edits: int, first_word: int, words: int>>"
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """A hash for each two neighbouring words, along the last axis; a single word stands alone."""
-    if words.shape[-1] == 1:
-        return mix(words * BASE)
-    return mix(words[..., :-1] * BASE + words[..., 1:])
-
-
-def walk_keys(windows: np.ndarray) -> np.ndarray:
-    """Keys of windows of equal length, a row of words each: a column for each repetition."""
-    size = windows.shape[1]
-    draw = np.random.default_rng(size)
-    steps = STEPS_PER_WORD * size
-    sampled = np.stack([draw.choice(steps, min(SAMPLED_STEPS, steps), replace=False) for _ in range(REPEATS)])
-    seeds = draw.integers(0, 1 << 63, (steps, REPEATS), dtype=np.uint64)
-    padded = np.append(windows, np.zeros((windows.shape[0], 1), np.uint64), axis=1)
-    at = np.zeros((windows.shape[0], REPEATS), np.int64)
-    keys = np.zeros((windows.shape[0], REPEATS), np.uint64)
-    for step in range(int(sampled.max()) + 1):
-        word = np.take_along_axis(padded, at, axis=1)
-        taken = (sampled == step).any(axis=1)
-        keys[:, taken] = mix(keys[:, taken] * BASE + word[:, taken] + np.uint64(step))
-        at = np.minimum(at + (mix(word + seeds[step]) >> np.uint64(63)).astype(np.int64), size)
-    return keys
-
-
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Edit distance between each row of ``a`` and the same row of ``b``, in words."""
-    column = np.arange(b.shape[1] + 1)
-    row = np.tile(column, (a.shape[0], 1))
-    for i in range(a.shape[1]):
-        best = np.minimum(row[:, :-1] + (a[:, i, None] != b), row[:, 1:] + 1)
-        row = np.concatenate([np.full((a.shape[0], 1), i + 1), best], axis=1)
-        row = np.minimum.accumulate(row - column, axis=1) + column
-    return row[:, -1]
+def _runs(hashes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of the runs of one word, of two and so on that start at each word."""
+    runs = hashes
+    for n in range(1, longest + 1):
+        yield runs
+        runs = mix(runs * BASE + np.append(hashes[n:], np.zeros(min(n, hashes.size), np.uint64)))
+
+
+def best_stretches(items: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretch of each row of ``around`` that is closest to the same row of ``items``, in words.
+
+    Returns the edit distance and where the stretch begins and ends. Of equally
+    close ones it is the first, and of those the longest.
+    """
+    width = around.shape[1]
+    # Edits and begin as one number, so that the smaller one is the better one.
+    edit = width + 1
+    passed = np.arange(width + 1) * edit
+    row = np.tile(np.arange(width + 1), (items.shape[0], 1))
+    for i in range(items.shape[1]):
+        best = np.minimum(row[:, :-1] + (items[:, i, None] != around) * edit, row[:, 1:] + edit)
+        row = np.concatenate([row[:, :1] + edit, best], axis=1)
+        row = np.minimum.accumulate(row - passed, axis=1) + passed
+    end = width - row[:, ::-1].argmin(axis=1)
+    edits, begin = np.divmod(row[np.arange(row.shape[0]), end], edit)
+    return edits, begin, end
+
+
+def _numbered(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each place of ``times`` as often as it says, and the repeats of a place numbered from 0."""
+    place = np.repeat(np.arange(times.size), times)
+    return place, np.arange(place.size) - (np.cumsum(times) - times)[place]
 
 
 @dataclass
-class ItemsOfSize:
-    size: int
-    edits: int
-    ids: list
-    words: np.ndarray
-    keys: np.ndarray
-    pairs: HashIndex
-
-    @property
-    def least_pairs(self) -> int:
-        """Pairs of neighbouring words that are left of an item: an edit changes two at most."""
-        return max(1, max(self.size - 1, 1) - 2 * self.edits)
-
-    def candidates(self, keys: np.ndarray) -> np.ndarray:
-        """Rows of (window, item) that share a key in some repetition."""
-        found = []
-        for r in range(REPEATS):
-            order = np.argsort(self.keys[:, r])
-            own = self.keys[order, r]
-            low, high = np.searchsorted(own, keys[:, r]), np.searchsorted(own, keys[:, r], side="right")
-            window = np.repeat(np.arange(keys.shape[0]), high - low)
-            nth = np.arange(window.size) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-            found.append(np.stack([window, order[low[window] + nth]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+class Pieces:
+    """The pieces of one length: ``item`` and ``offset`` of those with the same words stand together."""
+
+    index: HashIndex
+    first: np.ndarray
+    times: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+    def candidates(self, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Where the runs are pieces: the place, the item and the piece's offset in it."""
+        key = self.index.find(runs)
+        place = np.flatnonzero(key >= 0)
+        key = key[place]
+        block = np.cumsum(self.times[key]) // CANDIDATES_AT_ONCE
+        for own in np.split(np.arange(key.size), np.flatnonzero(np.diff(block)) + 1):
+            at, nth = _numbered(self.times[key[own]])
+            piece = self.first[key[own]][at] + nth
+            yield place[own][at], self.item[piece], self.offset[piece]
 
 
 class LeakFinder:
@@ -101,62 +91,61 @@ class LeakFinder:
 
     def __init__(self, items: Sequence[tuple[int, str | None]]):
         words = split_words([text for _, text in items])
-        hashes, bounds = words.hashes(), words.bounds()
-        sizes = np.diff(bounds)
-        self.sizes = []
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            own = np.flatnonzero(sizes == size)
-            rows = hashes[bounds[own][:, None] + np.arange(size)]
-            ids = [items[i][0] for i in own]
-            pairs = HashIndex(np.unique(_pairs(rows)), bits=14)
-            self.sizes.append(ItemsOfSize(size, int(size * EDIT_SHARE), ids, rows, walk_keys(rows), pairs))
-        self.pairs = HashIndex(np.unique(np.concatenate([np.zeros(0, np.uint64), *(s.pairs.keys for s in self.sizes)])))
+        self.ids = [item_id for item_id, _ in items]
+        self.words, self.bounds = words.hashes(), words.bounds()
+        self.sizes = np.diff(self.bounds)
+        edits = (self.sizes * EDIT_SHARE).astype(np.int64)
+        length = self.sizes // (edits + 1)
+        self.pieces = []
+        for n, runs in enumerate(_runs(self.words, int(length.max(initial=0))), 1):
+            own = np.flatnonzero(length == n)
+            at, nth = _numbered(edits[own] + 1)
+            item, offset = own[at], nth * n
+            hashes = runs[self.bounds[item] + offset]
+            order = np.argsort(hashes, kind="stable")
+            keys, first, times = np.unique(hashes[order], return_index=True, return_counts=True)
+            self.pieces.append(Pieces(HashIndex(keys), first, times, item[order], offset[order]))
 
     def find(self, texts: Sequence[str | None]) -> list[list[dict]]:
         """For each text, the items it holds: fewest edits, and of equal ones the first place."""
-        likely: list[list[tuple]] = [[] for _ in self.sizes]
-        for part in slices(texts):
-            words = split_words(texts[part])
-            hashes, bounds = words.hashes(), words.bounds()
-            pairs, single = (np.append(0, np.cumsum(self.pairs.find(x) >= 0)) for x in (_pairs(hashes), mix(hashes * BASE)))
-            for items, rows in zip(self.sizes, likely):
-                start = self._likely_windows(items, pairs if items.size > 1 else single)
-                text = words.text[start]
-                inside = start + items.size <= bounds[text + 1]
-                start, text = start[inside], text[inside]
-                if start.size:
-                    windows = hashes[start[:, None] + np.arange(items.size)]
-                    rows.append((windows, text + part.start, start - bounds[text]))
-        found: list[dict] = [{} for _ in texts]
-        for items, rows in zip(self.sizes, likely):
-            if rows:
-                self._confirm(items, *(np.concatenate(column) for column in zip(*rows)), found)
-        return [list(f.values()) for f in found]
-
-    @staticmethod
-    def _likely_windows(items: ItemsOfSize, known: np.ndarray) -> np.ndarray:
-        """Where windows start that hold as many pairs of words from any items as a copy must.
-
-        ``known`` counts the pairs from the items before each word.
-        """
-        pairs = max(items.size - 1, 1)
-        return np.flatnonzero(known[pairs:] - known[:-pairs] >= items.least_pairs)
-
-    @staticmethod
-    def _confirm(items: ItemsOfSize, windows: np.ndarray, text: np.ndarray, place: np.ndarray, found: list[dict]) -> None:
-        # Repeated lines and copied documents hold the same window many times.
-        order = np.arange(1, items.size + 1, dtype=np.uint64)
-        _, first, same = np.unique(mix(windows * BASE + order).sum(axis=1), return_index=True, return_inverse=True)
-        likely = (items.pairs.find(_pairs(windows[first])) >= 0).sum(axis=1) >= items.least_pairs
-        window, item = items.candidates(walk_keys(windows[first[likely]])).T
-        window = np.flatnonzero(likely)[window]
-        edits = edit_distances(windows[first[window]], items.words[item])
-        for i in np.flatnonzero(edits <= items.edits).tolist():
-            for at in np.flatnonzero(same == window[i]).tolist():
-                leak = {"item_id": items.ids[item[i]], "edits": int(edits[i]), "first_word": int(place[at])}
-                own, key = found[text[at]], (items.size, int(item[i]))
-                if key not in own or (leak["edits"], leak["first_word"]) < (own[key]["edits"], own[key]["first_word"]):
-                    own[key] = leak | {"words": items.size}
+        parts = [split_words(texts[part]) for part in slices(texts)]
+        sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(words.bounds()) for words in parts)])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(words.hashes() for words in parts)])
+        bounds, text_of = np.append(0, np.cumsum(sizes)), np.repeat(np.arange(sizes.size), sizes)
+        leaks = [np.zeros((5, 0), np.int64)]
+        for pieces, runs in zip(self.pieces, _runs(hashes, len(self.pieces))):
+            for place, item, offset in pieces.candidates(runs):
+                text, start = text_of[place], place - offset
+                # The pieces of a copy without dropped or added words all lead to the same start.
+                order = np.lexsort((start, item, text))
+                new = np.diff([text[order], item[order], start[order]], prepend=-1).any(axis=0)
+                leaks += self._confirmed(hashes, bounds, *(x[order[new]] for x in (text, item, start)))
+        text, item, edits, begin, end = np.concatenate(leaks, axis=1)
+        order = np.lexsort((-end, begin, edits, item, text))
+        best = order[np.diff([text[order], item[order]], prepend=-1).any(axis=0)]
+        found: list[list[dict]] = [[] for _ in texts]
+        for t, i, n, a, b in zip(*(x[best].tolist() for x in (text, item, edits, begin, end))):
+            found[t].append({"item_id": self.ids[i], "edits": n, "first_word": a, "words": b - a})
+        return found
+
+    def _confirmed(
+        self, hashes: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, start: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Text, item, edits, begin and end of the copies among candidates that would start at ``start``."""
+        for size in np.unique(self.sizes[item]).tolist():
+            edits = int(size * EDIT_SHARE)
+            same_size = np.flatnonzero(self.sizes[item] == size)
+            most = max(1, WORDS_AT_ONCE // (size + 2 * edits))
+            for own in np.split(same_size, range(most, same_size.size, most)):
+                # Words dropped or added before the piece move the start, those after it the end.
+                at = (start[own] - edits)[:, None] + np.arange(size + 2 * edits)
+                low, high = bounds[text[own]], bounds[text[own] + 1]
+                inside = (at >= low[:, None]) & (at < high[:, None])
+                around = np.where(inside, hashes[np.where(inside, at, 0)], np.uint64(0))
+                words = self.words[self.bounds[item[own]][:, None] + np.arange(size)]
+                needed, begin, end = best_stretches(words, around)
+                begin, end = np.maximum(at[:, 0] + begin, low) - low, np.minimum(at[:, 0] + end, high) - low
+                yield np.stack([text[own], item[own], needed, begin, end])[:, needed <= edits]
 
 
 def leaked_items(spark: SparkSession, benchmark: DataFrame, text: Column) -> Column:
@@ -186,8 +175,9 @@ def _found_by(finder: Broadcast, text: Column) -> Column:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document.
 
-    Returns doc_id, item_id, edits (words changed), first_word (place in the
-    document, from 0) and words. Clean documents have no row.
+    Returns doc_id, item_id, edits (words changed, dropped or added), first_word
+    (place in the document, from 0) and words (length of the passage there).
+    Clean documents have no row.
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = leaked_items(spark, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), F.col("text"))

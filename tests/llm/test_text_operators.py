@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farebox.llm import chat_examples, url_rules
-from farebox.llm.benchmark_leaks import leaked_items
+from farebox.llm.benchmark_leaks import LeakFinder, leaked_items
 from farebox.llm.chosen_path_join import near_duplicates, shingle_sets
 from farebox.llm.external_shuffle import shard_of, shuffle_into_shards
 from farebox.llm.forced_boundary_bpe import VOCABULARY_FILE, BytePairVocabulary, tokenize_documents
@@ -149,6 +149,23 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert documents.where(F.size(leaked_items(spark, benchmark.limit(0), F.col("text"))) > 0).count() == 0
 
 
+def test_leaks_with_dropped_and_added_words_are_found():
+    draw = random.Random(8)
+    items = [sentence(draw, n).split() for n in (20, 50, 60, 150)]
+    finder = LeakFinder([(i, " ".join(words)) for i, words in enumerate(items)])
+    for i, words in enumerate(items):
+        most = len(words) // 5
+        spread = draw.sample(range(1, len(words) - 1), most)
+        dropped = [w for at, w in enumerate(words) if at not in spread]
+        added = [x for at, w in enumerate(words) for x in ([f"new{at}", w] if at in spread else [w])]
+        for copy in (dropped, added):
+            for before in ([], ["x", "y"] * 40):
+                found = finder.find(["", " ".join([*before, *copy, *before])])
+                assert found == [[], [{"item_id": i, "edits": most, "first_word": len(before), "words": len(copy)}]]
+        assert [k["edits"] for k in finder.find([" ".join(words[1:])])[0]] == [1]
+        assert finder.find([" ".join(dropped[:-1])]) == [[]]
+
+
 def test_languages_and_toxicity_on_held_out_documents(spark, medium_dir):
     documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
     held = documents.where("crc32(cast(cast(doc_id as string) as binary)) % 3 = 1")
