@@ -38,6 +38,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -56,6 +57,25 @@ OTHER_NOTICES = (
     "Released under the terms of the {} public license.",
     "Use of this work is governed by the {} license.",
 )
+# Names of licences in tags, titles and lists.
+SHORT_NAMES: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": ("Apache-2.0", "Apache 2.0"),
+    "BSD": ("BSD", "BSD-2-Clause", "BSD-3-Clause"),
+    "CC-BY": ("CC-BY-4.0",),
+    "CC-BY-NC": ("CC-BY-NC-4.0",),
+    "CC0": ("CC0", "CC0-1.0"),
+    "GPL": ("GPL", "GPLv2", "GPLv3", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "MIT": ("MIT",),
+    "MPL": ("MPL-2.0", "Mozilla Public License 2.0"),
+}
+SHORT_FORMS = ("SPDX-License-Identifier: {}", "License: {}", "{} License")
+# Names that mean a licence wherever they stand, also alone in a line.
+LONE_NAMES = {
+    "CC0": ("CC0",),
+    "GPL": ("GPL", "GPLv2", "GPLv3", "GNU General Public License v2.0", "GNU General Public License v3.0"),
+}
+# Licences of no family above.
+OTHER_NAMES = ("AGPL", "Artistic-2.0", "BSL-1.0", "EPL-2.0", "ISC", "LGPL", "Unlicense", "Zlib")
 UNKNOWN, ORDINARY = "unknown", "ordinary"
 CLASSES = [*NOTICES, UNKNOWN, ORDINARY]
 LONGEST_GRAM = 3
@@ -84,13 +104,13 @@ def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.append(new, words.start.size), breaks[new] - text_start
 
 
-def _varied(draw: np.random.Generator, notice: str, times: int) -> list[str]:
-    """``notice`` as it is, then with words dropped and with other words around it."""
+def _varied(draw: np.random.Generator, notice: str, times: int, dropped: float = 0.1) -> list[str]:
+    """``notice`` as it is, then with a share of words dropped and with other words around it."""
     words = notice.split()
     around = [f"x{i}" for i in range(50)]
     out = [notice]
     for _ in range(times - 1):
-        kept = [w for w in words if draw.random() > 0.1] or words
+        kept = [w for w in words if draw.random() >= dropped] or words
         out.append(" ".join([*draw.choice(around, draw.integers(0, 4)), *kept, *draw.choice(around, draw.integers(0, 4))]))
     return out
 
@@ -106,6 +126,11 @@ class LicenseModel:
     notice_family: np.ndarray
     notice_size: np.ndarray
 
+    @property
+    def lone_names(self) -> np.ndarray:
+        """Which n-grams are a whole notice by themselves."""
+        return self.notice_grams[:, self.notice_size == 1].any(axis=1)
+
     def find(self, texts: Sequence[str | None]) -> list[list[dict]]:
         """The licence paragraphs of each text."""
         out: list[list[dict]] = []
@@ -114,7 +139,8 @@ class LicenseModel:
             found: list[list[dict]] = [[] for _ in range(words.n_texts)]
             bounds, number = _paragraphs(words)
             grams = np.stack([self.index.find(g) for g in _grams(words, bounds)])
-            telling = np.add.reduceat((grams[1:] >= 0).any(axis=0), bounds[:-1]) if words.start.size else np.zeros(0)
+            telling = (grams[1:] >= 0).any(axis=0) | ((grams[0] >= 0) & self.lone_names[grams[0]])
+            telling = np.add.reduceat(telling, bounds[:-1]) if words.start.size else np.zeros(0)
             for p in np.flatnonzero(telling):
                 held = np.unique(grams[:, bounds[p] : bounds[p + 1]])
                 held = held[held >= 0]
@@ -156,16 +182,24 @@ def fit_licenses(ordinary: Sequence[str], steps: int = 200) -> LicenseModel:
     draw = np.random.default_rng(11)
     notices = [(text, CLASSES.index(family)) for family, texts in NOTICES.items() for text in texts]
     others = [text.format(f"y{i}") for i, text in enumerate(OTHER_NOTICES)]
-    words = split_words([text for text, _ in notices] + others)
+    short = [(form.format(n), CLASSES.index(f)) for f, names in SHORT_NAMES.items() for n in names for form in SHORT_FORMS]
+    lone = [(name, CLASSES.index(family)) for family, names in LONE_NAMES.items() for name in names]
+    other_short = [form.format(n) for form in SHORT_FORMS for n in (*OTHER_NAMES, *(f"z{i}" for i in range(10)))]
+    # Words of the notices in any order say nothing about a licence; phrases do.
+    said = np.array(" ".join([text for text, _ in notices] + others).split() + ["1.0", "2.0", "3.0", "only", "later"])
+    long, notices = notices, notices + short + lone
+    words = split_words([text for text, _ in notices] + others + other_short)
     grams = np.unique(np.concatenate(_grams(words, words.bounds())))
     index = HashIndex(grams[grams != 0])
     own = _table(index, [text for text, _ in notices])
-    rows = [(v, c) for text, c in notices for v in _varied(draw, text, 60)]
+    rows = [(v, c) for text, c in long for v in _varied(draw, text, 60)]
+    # A short form without its name would name no licence.
+    rows += [(v, c) for text, c in short for v in _varied(draw, text, 10, dropped=0)]
+    rows += [(v, c) for text, c in lone for v in _varied(draw, text, 40, dropped=0)]
+    rows += [(v, CLASSES.index(UNKNOWN)) for text in other_short for v in _varied(draw, text, 10, dropped=0)]
     rows += [(v, CLASSES.index(UNKNOWN)) for text in others for v in _varied(draw, text, 60)]
     plain = _table(index, ordinary) if len(ordinary) else np.zeros((0, index.keys.size), np.float32)
     plain = plain[(plain @ own.T / own.sum(axis=1)).max(axis=1, initial=0) < LEAST_SIMILARITY]
-    # Words of the notices in any order say nothing about a licence; phrases do.
-    said = np.array(" ".join([text for text, _ in notices] + others).split())
     jumbled = _table(index, [" ".join(draw.choice(said, draw.integers(5, 25))) for _ in range(600)])
     plain = np.concatenate([plain, jumbled])
     x = np.concatenate([_table(index, [text for text, _ in rows]), plain, np.zeros((20, index.keys.size), np.float32)])

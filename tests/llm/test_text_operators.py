@@ -206,3 +206,22 @@ def test_license_lines(line, family):
     found = model.find([None, f"first\n{line}\nlast"])
     assert found[0] == []
     assert [(f["paragraph"], f["family"]) for f in found[1]] == ([(1, family)] if family else [])
+
+
+def test_short_license_lines():
+    lines = {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-3.0-only": "GPL",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: Quux-1.0": "unknown",
+        "License: GPLv3": "GPL",
+        "License: ISC": "unknown",
+        "BSD 3-Clause License": "BSD",
+        "MIT License": "MIT",
+        "CC0": "CC0",
+        "she studied at MIT and has a driving license": None,
+        "version 3.0 only of the game": None,
+    }
+    model = fit_licenses(["an ordinary line of text with the usual words of it"] * 20)
+    found = model.find(list(lines))
+    assert [[f["family"] for f in line] for line in found] == [[family] if family else [] for family in lines.values()]
