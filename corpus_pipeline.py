@@ -32,9 +32,18 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every class of near duplicates, keep the document with the smallest id; rows without id stay."""
-    copies = near_duplicates(docs).where("doc_id != class_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(broadcast_if_small(copies), docs["doc_id"] == F.col("copy"), "left_anti")
+    """Of every class of near duplicates, keep one document: the one with the smallest id.
+
+    Ids may repeat or be null, so rows are told apart by a number of their own,
+    written with them so that every pass sees the same one.
+    """
+    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    rows = written_copy(rows, "numbered-documents")
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "row")
+    classes = near_duplicates(rows.select(place.alias("doc_id"), "document.text"))
+    copies = classes.where("doc_id != class_id").select("doc_id.row")
+    return rows.join(broadcast_if_small(copies), "row", "left_anti").select("document.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import remove_near_duplicates
 from farebox.llm import chat_examples, url_rules
 from farebox.llm.benchmark_leaks import LeakFinder, leaked_items
 from farebox.llm.chosen_path_join import near_duplicates, shingle_sets
@@ -118,6 +119,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_document_of_each_near_duplicate_class_stays(spark):
+    draw = random.Random(5)
+    a, b, c, d = (sentence(draw, 40) for _ in range(4))
+    rows = [(1, a, 7), (1, a, 7), (None, b, 7), (None, b, 7), (2, c, 7), (2, d, 7), (0, c, 7), (None, d + " end", 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    kept = remove_near_duplicates(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [rows[0], rows[2], rows[5], rows[6]]))
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((6, 16))
