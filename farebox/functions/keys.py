@@ -26,11 +26,15 @@ NULL_TEXT = "_null_"
 SEPARATOR = "-"
 
 
-def key_text(name: str) -> Column:
-    value = F.unix_micros(F.col(name)) if name in TIMESTAMP_KEY_COLUMNS else F.col(name)
-    return F.coalesce(value.cast("string"), F.lit(NULL_TEXT))
+def key_text(name: str) -> str:
+    value = f"unix_micros({name})" if name in TIMESTAMP_KEY_COLUMNS else name
+    return f"coalesce(CAST({value} AS STRING), '{NULL_TEXT}')"
+
+
+def trip_key_sql(columns: tuple[str, ...] = KEY_COLUMNS) -> str:
+    """SQL for the lower-case hex MD5 of the key columns joined by ``-``."""
+    return f"md5(concat_ws('{SEPARATOR}', {', '.join(map(key_text, columns))}))"
 
 
 def trip_key(columns: tuple[str, ...] = KEY_COLUMNS) -> Column:
-    """Lower-case hex MD5 of the key columns joined by ``-``."""
-    return F.md5(F.concat_ws(SEPARATOR, *[key_text(c) for c in columns]))
+    return F.expr(trip_key_sql(columns))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.keys import trip_key
+from farebox.functions.keys import trip_key_sql
 from farebox.functions.numeric import exact_mean, exact_sum
 from farebox.functions.sizing import broadcast_if_small
 from farebox.operators.enrich import CLEAN_COLUMNS
@@ -69,16 +69,20 @@ def zone_table_rows(zones: DataFrame) -> DataFrame:
     return zones.select(F.col("zone_id").cast("bigint").alias("zone_id"), *ZONE_LABELS)
 
 
+# The staging relations are stated in SQL, so that a warehouse can store them as views.
+STAGED_TRIPS = "total_amount > 0 AND trip_duration_min > 0"
+STAGED_TRIP_COLUMNS = (f"{trip_key_sql()} AS trip_key", "year_month", *(c for c in TABLE_COLUMNS if c != "year_month"))
+STAGED_ZONE_COLUMNS = ("zone_id", *(f"coalesce({c}, '{UNKNOWN_LABEL}') AS {c}" for c in ZONE_LABELS))
+
+
 def stg_trips(trips_table: DataFrame) -> DataFrame:
     """Loaded trips with a surrogate key, keeping positive totals and durations."""
-    kept = trips_table.where((F.col("total_amount") > 0) & (F.col("trip_duration_min") > 0))
-    rest = [c for c in TABLE_COLUMNS if c != "year_month"]
-    return kept.select(trip_key().alias("trip_key"), "year_month", *rest)
+    return trips_table.where(STAGED_TRIPS).selectExpr(*STAGED_TRIP_COLUMNS)
 
 
 def stg_zones(zone_table: DataFrame) -> DataFrame:
     """Zones in which a missing label reads Unknown (empty text stays empty)."""
-    return zone_table.fillna(UNKNOWN_LABEL, list(ZONE_LABELS)).select("zone_id", *ZONE_LABELS)
+    return zone_table.selectExpr(*STAGED_ZONE_COLUMNS)
 
 
 def length_bucket(miles: str = "trip_distance_miles") -> F.Column:

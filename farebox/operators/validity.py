@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox.settings import LIMITS, REJECT_RATE_WARNING, ValidityLimits
 from farebox.sources.landing import months_with_files
+from farebox.sources.trips import CONFORMED_COLUMNS
 
 RULE_NAMES = tuple(f"R{i}" for i in range(1, 14))
 
@@ -58,6 +59,16 @@ def valid_trips(derived: DataFrame, limits: ValidityLimits = LIMITS) -> DataFram
     return derived.where(is_valid(limits))
 
 
+QUARANTINE_COLUMNS = (*CONFORMED_COLUMNS, "source_year_month", "trip_duration_min", "failed_rules")
+
+
+def rejected_trips(derived: DataFrame, limits: ValidityLimits = LIMITS) -> DataFrame:
+    """The rows that ``valid_trips`` leaves out, each with the names of all rules that it fails, in order."""
+    failed = F.array_compact(F.array(*[F.when(~rule, F.lit(name)) for name, rule in validity_rules(limits).items()]))
+    rejected = derived.where(~is_valid(limits)).withColumn("failed_rules", failed)
+    return rejected.select(*QUARANTINE_COLUMNS)
+
+
 def reject_reasons(derived: DataFrame, limits: ValidityLimits = LIMITS) -> DataFrame:
     """Per source month and rule, how many rows fail it (one pass, one small shuffle).
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from farebox.operators import audits
 from farebox.operators.enrich import CLEAN_COLUMNS
 from farebox.operators.marts import TABLE_COLUMNS
-from farebox.plans import jobs
-from farebox.plans.lake import TripWarehouse
+from farebox.operators.validity import QUARANTINE_COLUMNS
+from farebox.plans import jobs, requests
+from farebox.plans.lake import MART_TABLES, TRIPS_TABLE, ZONES_TABLE, TripWarehouse
 from farebox.plans.model import TripModel
 from farebox.settings import configure, scratch_folder
 from farebox.sources.tables import RawTables
@@ -136,6 +137,43 @@ def run_month(spark: SparkSession, folder: str, run_id: int = 500) -> DataFrame:
     )
 
 
+def process_run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Work off all run requests on an empty warehouse; what each did."""
+    warehouse, raw = new_warehouse(spark, "requests"), raw_tables(spark, folder)
+    results = [(r.run_id, r.year_month, r.status, r.delivery, r.rows_in_table) for r in requests.process_requests(warehouse, raw)]
+    return spark.createDataFrame(results, "run_id bigint, year_month bigint, status string, delivery int, rows_in_table bigint")
+
+
+def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the rejected trips of every month; the rows read back."""
+    warehouse, raw = new_warehouse(spark, "quarantine"), raw_tables(spark, folder)
+    jobs.quarantine_rejects(warehouse, raw)
+    return warehouse.quarantined().select(*QUARANTINE_COLUMNS)
+
+
+def count_relations(warehouse: TripWarehouse) -> dict[str, int]:
+    """Rows of every table and view of a warehouse."""
+    tables = {name: warehouse.table(name).count() for name in (TRIPS_TABLE, ZONES_TABLE, *MART_TABLES)}
+    return tables | {name: warehouse.view(name).count() for name in ("stg_trips", "stg_zones")}
+
+
+def resume_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse, then carry it on through a catalog that knows nothing of it; rows per relation.
+
+    The second catalog database is empty, as a new process finds it: tables and
+    views are opened from what the first one stored under the warehouse's root.
+    """
+    first, raw = new_warehouse(spark, "resume"), raw_tables(spark, folder)
+    jobs.rebuild_months(first, raw, [202312, 202401, 202402])
+    second = TripWarehouse(spark, first.root, f"{first.database}_resumed")
+    found = count_relations(second)
+    jobs.rebuild_months(second, raw, [202402, 202403], build=False)
+    jobs.drop_month(second, 202312)
+    after = count_relations(second)
+    rows = [(name, found[name], after[name]) for name in found]
+    return spark.createDataFrame(rows, "relation string, rows_found bigint, rows_after bigint")
+
+
 def drop_month(spark: SparkSession, folder: str, year_month: int = 202312) -> DataFrame:
     """Load every month, drop one and rebuild the marts; rows per remaining month."""
     warehouse, raw = new_warehouse(spark, "drop-month"), raw_tables(spark, folder)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farebox.functions.numeric import as_exact
 from farebox.functions.sizing import broadcast_if_small, written_copy
 from farebox.operators import checks, derive, enrich, marts, validity
-from farebox.plans.lake import EmptyMonthError, TripWarehouse
+from farebox.plans.lake import TRIPS_TABLE, ZONES_TABLE, EmptyMonthError, TripWarehouse
 from farebox.settings import LIMITS, REJECT_RATE_WARNING, ValidityLimits
 from farebox.sources import landing, runs, trips, zones
 from farebox.sources.tables import RawTables
@@ -155,6 +155,19 @@ def load_zones(warehouse: TripWarehouse, raw: RawTables) -> int:
     return warehouse.load_zones(marts.zone_table_rows(clean_zones(warehouse.spark, raw)))
 
 
+def quarantine_rejects(
+    warehouse: TripWarehouse, raw: RawTables, months: list[int] | None = None, limits: ValidityLimits = LIMITS
+) -> None:
+    """Keep the rejected rows of some months, or of all with files, with the rules that they fail.
+
+    A month's rows replace those that an earlier run quarantined, also when none are left.
+    """
+    delivered = months_with_data(raw) if months is None else months
+    derived = derive.derive_trip_columns(trips.conform_trips(raw.trip_feeds, raw.landing))
+    chosen = derived.where(F.col("source_year_month").isin(delivered))
+    warehouse.write_quarantine(validity.rejected_trips(chosen, limits), delivered)
+
+
 # Marts ------------------------------------------------------------------------
 
 DAILY_PARTS = "daily_zone_month_parts"
@@ -229,22 +242,20 @@ def _write_table(warehouse: TripWarehouse, df: DataFrame, name: str, partition:
     warehouse.replace_table(name, df, partition)
 
 
-def staging_views(warehouse: TripWarehouse) -> tuple[str, str]:
-    """Expose the staging relations as views over the trips and zone tables."""
-    spark = warehouse.spark
-    trips_view, zones_view = f"{warehouse.database}_stg_trips", f"{warehouse.database}_stg_zones"
-    marts.stg_trips(warehouse.trips()).createOrReplaceTempView(trips_view)
-    marts.stg_zones(warehouse.zones()).createOrReplaceTempView(zones_view)
-    return trips_view, zones_view
+def define_staging_views(warehouse: TripWarehouse) -> None:
+    """Store the staging relations as views over the trips and zone tables."""
+    for name, table, columns, condition in (
+        ("stg_trips", TRIPS_TABLE, marts.STAGED_TRIP_COLUMNS, marts.STAGED_TRIPS),
+        ("stg_zones", ZONES_TABLE, marts.STAGED_ZONE_COLUMNS, "true"),
+    ):
+        warehouse.define_view(name, f"SELECT {', '.join(columns)} FROM {{{table}}} WHERE {condition}")
 
 
 def built_marts(warehouse: TripWarehouse) -> checks.Marts:
     """The staging views and stored marts as DataFrames."""
-    spark = warehouse.spark
-    trips_view, zones_view = staging_views(warehouse)
     return checks.Marts(
-        stg_trips=spark.table(trips_view),
-        stg_zones=spark.table(zones_view),
+        stg_trips=warehouse.view("stg_trips"),
+        stg_zones=warehouse.view("stg_zones"),
         fct_trips=warehouse.table("fct_trips"),
         dim_zone=warehouse.table("dim_zone"),
         dim_date=warehouse.table("dim_date"),
@@ -272,11 +283,9 @@ def build_marts(warehouse: TripWarehouse, stop_on_error: bool = False) -> DataFr
     The fact table is written once; everything downstream reads the written
     fact (or its small monthly parts), never the raw files again.
     """
-    _, zones_view = staging_views(warehouse)
-    spark = warehouse.spark
-    stg = marts.stg_trips(warehouse.trips())
-    _write_fact(warehouse, marts.fct_trips(stg))
-    _write_table(warehouse, marts.dim_zone(spark.table(zones_view)), "dim_zone")
+    define_staging_views(warehouse)
+    _write_fact(warehouse, marts.fct_trips(warehouse.view("stg_trips")))
+    _write_table(warehouse, marts.dim_zone(warehouse.view("stg_zones")), "dim_zone")
     fact = warehouse.table("fct_trips")
     _write_table(warehouse, daily_zone_parts(fact), DAILY_PARTS, "year_month")
     _write_table(warehouse, hourly_parts(fact), HOURLY_PARTS, "year_month")

@@ -5,19 +5,23 @@ A ``TripWarehouse`` is rooted at one shared folder. It holds
 * ``clean/trips`` - clean trips as Parquet under ``year=/month=`` folders,
 * ``clean/zones`` - the clean zone lookup,
 * ``quality`` - one quality report per month, JSON lines under ``year=/month=``,
+* ``quarantine`` - rejected trips with the rules they failed, by source month,
+* ``records`` - which delivery of each month the trips table holds, the text of
+  the views, and the folders of tables that were moved,
 * a catalog database with the trips table (partitioned by ``year_month``), the
-  zone table and the marts.
+  zone table, the marts and the staging views.
 
 Tables are plain Parquet tables, so replacing a month is a static
 ``INSERT OVERWRITE ... PARTITION``: it clears the month even when the new rows
 are none, and never touches another month. Each table has its own folder under
 the root, so a process whose catalog does not know the tables yet opens them from
-there. One writer at a time is assumed.
+there, and the views from their stored text. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +66,10 @@ class TablePartitioningError(RuntimeError):
     """Raised when an existing trips table is not partitioned by year_month."""
 
 
+class MigrationError(RuntimeError):
+    """Raised when a converted table does not hold every month's rows; the old table stays in use."""
+
+
 def require_not_null(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Fail the job at the first NULL in a required column (checked on the values)."""
     checked = {
@@ -84,6 +92,7 @@ class TripWarehouse:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.database = database
+        self._folders: dict[str, str] | None = None
 
     # Paths -------------------------------------------------------------------
 
@@ -114,7 +123,25 @@ class TripWarehouse:
         return f"`{self.database}`.`{table}`"
 
     def table_path(self, name: str) -> str:
-        return f"{self.catalog_path}/{name}"
+        """A table's folder: the one named after it, unless the table was moved."""
+        if self._folders is None:
+            self._folders = self.records("folders")
+        return self._folders.get(name, f"{self.catalog_path}/{name}")
+
+    # Records ------------------------------------------------------------------
+
+    def records(self, kind: str) -> dict[str, str]:
+        """The stored values of a kind of record by name (a handful of tables, views or months)."""
+        try:
+            stored = self.spark.read.schema("name string, value string").json(f"{self.root}/records/{kind}")
+            return {r["name"]: r["value"] for r in stored.collect() if r["value"] is not None}
+        except AnalysisException:  # nothing stored yet
+            return {}
+
+    def record(self, kind: str, name: str, value: str | None) -> None:
+        """Store one value; storing None forgets it."""
+        row = self.spark.createDataFrame([(name, value)], "name string, value string")
+        row.coalesce(1).write.mode("overwrite").json(f"{self.root}/records/{kind}/entry={name}")
 
     def table(self, name: str) -> DataFrame:
         self.exists(name)
@@ -128,21 +155,64 @@ class TripWarehouse:
             schema = self.spark.read.parquet(self.table_path(name)).schema
         except AnalysisException:  # no folder, or no data in it yet
             return False
-        self.create_table(name, schema)
-        if "year_month" in schema.names:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+        self.open_table(name, schema)
         return True
 
-    def create_table(self, name: str, schema: T.StructType) -> None:
-        """Create a table over its folder, by year_month if it has that column."""
+    def open_table(self, name: str, schema: T.StructType) -> None:
+        """Make the catalog know a table that is stored in its folder, with the partitions that its folders show."""
+        path = self.table_path(name)
+        files = self.spark.read.parquet(path).inputFiles()
+        shown = re.findall(r"/([^/=]+)=[^/]*(?=/)", files[0].rpartition(path.rpartition("/")[2])[2]) if files else []
+        by = shown or [c for c in schema.names if c == "year_month"]
+        self.create_table(name, schema, by)
+        if by:
+            self.spark.catalog.recoverPartitions(self.qualified(name))
+
+    def create_table(self, name: str, schema: T.StructType, by: list[str] | None = None) -> None:
+        """Create a table over its folder, partitioned by year_month, if it has that column, or by ``by``."""
         self.ensure()
-        columns = [f"`{f.name}` {_sql_type(f)}" for f in schema.fields if f.name != "year_month"]
-        by_month = "year_month" in schema.names
+        by = [c for c in schema.names if c == "year_month"] if by is None else by
+        fields = sorted(schema.fields, key=lambda f: f.name in by)
+        columns = [f"`{f.name}` {'bigint' if f.name == 'year_month' else _sql_type(f)}" for f in fields]
+        layout = f"PARTITIONED BY ({', '.join(by)}) " if by else ""
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({', '.join(columns + ['`year_month` bigint'] * by_month)}) USING parquet "
-            f"{'PARTITIONED BY (year_month) ' if by_month else ''}LOCATION '{self.table_path(name)}'"
+            f"CREATE TABLE {self.qualified(name)} ({', '.join(columns)}) USING parquet {layout}LOCATION '{self.table_path(name)}'"
         )
 
+    def partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
+    def held_deliveries(self) -> dict[int, int]:
+        """The delivery that the trips table holds of each month, where it is known."""
+        return {int(month): int(delivery) for month, delivery in self.records("deliveries").items()}
+
+    def record_delivery(self, year_month: int, delivery: int) -> None:
+        self.record("deliveries", str(year_month), str(delivery))
+
+    def forget_delivery(self, year_month: int) -> None:
+        """Before a month changes: a load that then fails must not leave a wrong record."""
+        if year_month in self.held_deliveries():
+            self.record("deliveries", str(year_month), None)
+
+    def define_view(self, name: str, query: str) -> None:
+        """Create a view and store its text; ``{table}`` stands for a table of this warehouse."""
+        self.record("views", name, query)
+        self._create_view(name, query)
+
+    def _create_view(self, name: str, query: str) -> None:
+        tables = set(re.findall(r"{(\w+)}", query))
+        missing = [table for table in tables if not self.exists(table)]
+        if missing:
+            raise ValueError(f"view {name} reads tables that are not there: {', '.join(missing)}")
+        text = query.format(**{table: self.qualified(table) for table in tables})
+        self.ensure().spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {text}")
+
+    def view(self, name: str) -> DataFrame:
+        """A view; one that an earlier process defined is opened from its stored text."""
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self._create_view(name, self.records("views")[name])
+        return self.spark.table(self.qualified(name))
+
     def replace_table(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
         """Replace a whole table, keeping its folder."""
         self.ensure()
@@ -161,12 +231,36 @@ class TripWarehouse:
         self.ensure()
         name = self.qualified(TRIPS_TABLE)
         if self.exists(TRIPS_TABLE):
-            parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{TRIPS_TABLE}") if c.isPartition]
+            parts = self.partition_columns(TRIPS_TABLE)
             if parts != ["year_month"]:
                 raise TablePartitioningError(f"{name} is partitioned by {parts}, expected ['year_month']")
             return
         self.create_table(TRIPS_TABLE, schema)
 
+    def migrate_trips_table(self) -> bool:
+        """Partition the trips table by year_month if it is not; whether that was needed.
+
+        The rows are written anew to a folder of their own, sorted as a load
+        sorts them. Only when every month's row count agrees does the table move
+        there, so a failure before that leaves the old table in use. The old
+        folder is kept.
+        """
+        old = self.trips()
+        if self.partition_columns(TRIPS_TABLE) == ["year_month"]:
+            return False
+        folder = f"{self.catalog_path}/{TRIPS_TABLE}-{uuid.uuid4().hex[:12]}"
+        rows = old.select(*TABLE_COLUMNS).hint("rebalance", "year_month")
+        rows = rows.sortWithinPartitions("year_month", "pickup_zone_id", "payment_type")
+        rows.write.partitionBy("year_month").parquet(folder)
+        counts = [{r.year_month: r.n for r in rows_per_month(t).collect()} for t in (old, self.spark.read.parquet(folder))]
+        if counts[0] != counts[1]:
+            raise MigrationError(f"rows per month were {counts[0]} and are {counts[1]} in {folder}")
+        self.record("folders", TRIPS_TABLE, folder)
+        self._folders = None
+        self.spark.sql(f"DROP TABLE {self.qualified(TRIPS_TABLE)}")
+        self.open_table(TRIPS_TABLE, rows.schema)
+        return True
+
     # Clean folder ---------------------------------------------------------------
 
     def write_trips(self, clean: DataFrame) -> None:
@@ -199,6 +293,25 @@ class TripWarehouse:
         """Replace the whole clean zone folder."""
         zones.write.mode("overwrite").parquet(self.clean_zones_path)
 
+    # Quarantine -----------------------------------------------------------------
+
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
+    def write_quarantine(self, rejects: DataFrame, months: list[int]) -> None:
+        """Replace the quarantined rows of ``months``, also those of months that have none left."""
+        rejects.hint("rebalance", "source_year_month").write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("source_year_month").parquet(self.quarantine_path)
+        held = {r[0] for r in rejects.select("source_year_month").distinct().collect()}
+        for month in set(months) - held:
+            none = rejects.drop("source_year_month").limit(0)
+            none.write.mode("overwrite").parquet(f"{self.quarantine_path}/source_year_month={int(month)}")
+
+    def quarantined(self) -> DataFrame:
+        return self.spark.read.parquet(self.quarantine_path)
+
     # Report store -------------------------------------------------------------------
 
     def store_reports(self, report: DataFrame) -> None:
@@ -239,6 +352,7 @@ class TripWarehouse:
         self.ensure_trips_table(typed.schema)
         checked = require_not_null(typed, REQUIRED_TABLE_COLUMNS)
         clustered = checked.hint("rebalance").sortWithinPartitions("pickup_zone_id", "payment_type")
+        self.forget_delivery(year_month)
         view = f"load_{self.database}_{year_month}"
         clustered.drop("year_month").createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in TABLE_COLUMNS if c != "year_month")
@@ -276,6 +390,7 @@ class TripWarehouse:
     def drop_month(self, year_month: int) -> None:
         """Remove one month from the trips table; dropping an absent month changes nothing."""
         if self.exists(TRIPS_TABLE) and self.count_month(year_month):
+            self.forget_delivery(year_month)
             # Dropping a partition leaves its files, so they are replaced by none first.
             columns = [f for f in self.trips().schema.fields if f.name != "year_month"]
             self.replace_month(TRIPS_TABLE, self.spark.createDataFrame([], T.StructType(columns)), year_month)

@@ -46,6 +46,11 @@ def current_files(landing: DataFrame) -> DataFrame:
     )
 
 
+def complete_deliveries(landing: DataFrame) -> DataFrame:
+    """Every delivery of every month and when its last data file arrived: year_month, delivery, complete_at."""
+    return data_files(landing).groupBy("year_month", "delivery").agg(F.max("arrived_at").alias("complete_at"))
+
+
 def month_file_list(landing: DataFrame, year_month: int, delivery: int | None = None) -> DataFrame:
     """The files one month's load reads, in load order.
 
