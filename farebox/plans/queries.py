@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import analytics, audits, checks, validity
+from farebox.operators import analytics, audits, checks, demand, drift, repeats, validity
 from farebox.plans.model import TripModel
 from farebox.sources import landing as landing_source
 from farebox.sources import runs, trips
@@ -111,6 +111,12 @@ def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     return audits.delivery_changes(m.raw.trip_feeds, m.landing, m.limits)
 
 
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's source columns against the month before."""
+    m = model(spark, folder)
+    return drift.schema_drift(m.raw.trip_feeds, m.landing)
+
+
 # Trips table -------------------------------------------------------------
 
 def count_month(spark: SparkSession, folder: str, year_month: int = 202402) -> DataFrame:
@@ -256,6 +262,26 @@ def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zone_pair_flows(star.fct_trips, star.dim_zone)
 
 
+def trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips under way at once per day, by pickup zone and city-wide."""
+    return demand.trips_under_way(model(spark, folder).marts.fct_trips)
+
+
+def unusual_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a zone had far more or fewer trips than usual."""
+    return demand.unusual_demand(model(spark, folder).marts.fct_trips)
+
+
+def forecast_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected trips per zone and hour for the last week on record, beside the real ones."""
+    return demand.forecast_zone_demand(model(spark, folder).marts.fct_trips)
+
+
+def near_repeated_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that were probably reported more than once."""
+    return repeats.near_repeated_trips(model(spark, folder).marts.fct_trips)
+
+
 # Checks ------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
