@@ -17,7 +17,7 @@ from farebox.operators.derive import derive_trip_columns
 from farebox.operators.validity import is_valid
 from farebox.settings import LIMITS, ValidityLimits
 from farebox.sources.landing import data_files
-from farebox.sources.trips import FILE_ID, conformed_expressions, require_columns
+from farebox.sources.trips import CONFORMED_COLUMNS, FILE_ID, conform_feeds, conformed_expressions, require_columns
 
 
 def month_start(year_month: Column) -> Column:
@@ -132,6 +132,37 @@ def delivery_changes(
     )
 
 
+TRIP_IDENTITY = ("vendor_id", "pickup_at", "dropoff_at", "pickup_zone_id", "dropoff_zone_id")
+
+
+def correction_log(feeds: dict[str, DataFrame], landing: DataFrame) -> DataFrame:
+    """Every trip that a month's highest delivery added, removed or changed against the one before it.
+
+    A trip is all rows of a month with the same vendor, times and zones. Equal
+    rows are counted first, on both sides, so repeats are one row when trips are
+    put together. NULL equals NULL, and NaN equals NaN.
+    """
+    files = broadcast_if_small(compared_deliveries(landing).select(FILE_ID, "year_month", "side"))
+    side = lambda name: F.count_if(F.col("side") == name)
+    rows = conform_feeds(feeds).join(files, FILE_ID).groupBy("year_month", *CONFORMED_COLUMNS)
+    rows = rows.agg(side("before").alias("before"), side("after").alias("after"))
+
+    values = [c for c in CONFORMED_COLUMNS if c not in TRIP_IDENTITY]
+    one = lambda name: F.max(F.when(F.col(name) > 0, F.struct(*values))).alias(f"{name}_values")
+    trips = rows.groupBy("year_month", *TRIP_IDENTITY).agg(
+        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"),
+        F.bool_or(F.col("before") != F.col("after")).alias("differs"), one("before"), one("after"),
+    )
+    single = {name: F.col(f"rows_{name}") == 1 for name in ("before", "after")}
+    changed = [F.when(~F.col(f"before_values.{c}").eqNullSafe(F.col(f"after_values.{c}")), F.lit(c)) for c in values]
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    return trips.where("differs").select(
+        F.col("year_month").cast("int"), *TRIP_IDENTITY, change.alias("change"), "rows_before", "rows_after",
+        *[F.when(single[name], F.col(f"{name}_values.total_amount")).alias(f"total_{name}") for name in single],
+        F.when(single["before"] & single["after"], F.array_compact(F.array(*changed))).alias("changed_columns"),
+    )
+
+
 def count_month(table: DataFrame, year_month: int) -> DataFrame:
     """One row: the month and its row count in the table (0 when absent).
 

@@ -21,6 +21,7 @@ from farebox.plans import jobs, requests
 from farebox.plans.lake import MART_TABLES, TRIPS_TABLE, ZONES_TABLE, TripWarehouse
 from farebox.plans.model import TripModel
 from farebox.settings import configure, scratch_folder
+from farebox.sources import landing
 from farebox.sources.tables import RawTables
 from farebox.streaming import landing_stream, trip_streams
 
@@ -151,6 +152,20 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.quarantined().select(*QUARANTINE_COLUMNS)
 
 
+def undo_load(spark: SparkSession, folder: str, year_month: int = 202402) -> DataFrame:
+    """Load every month's first delivery and one month's latest, then take that load back; the trips table."""
+    raw, empty = raw_tables(spark, folder), new_warehouse(spark, "undo")
+    warehouse = TripWarehouse(spark, empty.root, empty.database, keep_replaced=True)
+    first = {r.year_month: r.delivery for r in landing.complete_deliveries(raw.landing).groupBy("year_month").agg(F.min("delivery").alias("delivery")).collect()}
+    jobs.load_zones(warehouse, raw)
+    for month, delivery in [*sorted(first.items()), (year_month, None)]:
+        jobs.clean_month(warehouse, raw, month // 100, month % 100, delivery=delivery)
+        jobs.load_month(warehouse, month // 100, month % 100)
+    warehouse.undo_load(year_month)
+    jobs.build_marts(warehouse)
+    return trips_table(warehouse)
+
+
 def count_relations(warehouse: TripWarehouse) -> dict[str, int]:
     """Rows of every table and view of a warehouse."""
     tables = {name: warehouse.table(name).count() for name in (TRIPS_TABLE, ZONES_TABLE, *MART_TABLES)}

@@ -5,6 +5,7 @@ A ``TripWarehouse`` is rooted at one shared folder. It holds
 * ``clean/trips`` - clean trips as Parquet under ``year=/month=`` folders,
 * ``clean/zones`` - the clean zone lookup,
 * ``quality`` - one quality report per month, JSON lines under ``year=/month=``,
+* ``replaced`` - if asked for, the rows that each load of a month replaced,
 * ``quarantine`` - rejected trips with the rules they failed, by source month,
 * ``records`` - which delivery of each month the trips table holds, the text of
   the views, and the folders of tables that were moved,
@@ -23,7 +24,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -86,12 +87,14 @@ def _sql_type(field: T.StructField) -> str:
 class TripWarehouse:
     """Folders and catalog tables of one deployment, rooted at a shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "farebox"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "farebox", keep_replaced: bool = False):
+        """``keep_replaced`` copies a month's rows before a load replaces them, so that loads can be undone."""
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
             raise ValueError(f"not a plain database name: {database!r}")
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.database = database
+        self.keep_replaced = keep_replaced
         self._folders: dict[str, str] | None = None
 
     # Paths -------------------------------------------------------------------
@@ -301,11 +304,12 @@ class TripWarehouse:
 
     def write_quarantine(self, rejects: DataFrame, months: list[int]) -> None:
         """Replace the quarantined rows of ``months``, also those of months that have none left."""
-        rejects.hint("rebalance", "source_year_month").write.mode("overwrite").option(
+        seen = Observation()
+        watched = rejects.observe(seen, F.collect_set("source_year_month").alias("months"))
+        watched.hint("rebalance", "source_year_month").write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("source_year_month").parquet(self.quarantine_path)
-        held = {r[0] for r in rejects.select("source_year_month").distinct().collect()}
-        for month in set(months) - held:
+        for month in set(months) - set(seen.get["months"]):
             none = rejects.drop("source_year_month").limit(0)
             none.write.mode("overwrite").parquet(f"{self.quarantine_path}/source_year_month={int(month)}")
 
@@ -353,6 +357,7 @@ class TripWarehouse:
         checked = require_not_null(typed, REQUIRED_TABLE_COLUMNS)
         clustered = checked.hint("rebalance").sortWithinPartitions("pickup_zone_id", "payment_type")
         self.forget_delivery(year_month)
+        loads = self._keep_month(year_month) if self.keep_replaced else None
         view = f"load_{self.database}_{year_month}"
         clustered.drop("year_month").createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in TABLE_COLUMNS if c != "year_month")
@@ -365,8 +370,38 @@ class TripWarehouse:
         in_table = self.count_month(year_month)
         if not expected == loaded == in_table:
             raise LoadVerificationError(year_month, expected, loaded, in_table)
+        if loads is not None:
+            self.record("loads", str(year_month), str(loads + 1))
         return loaded
 
+    def _replaced_path(self, year_month: int, load: int) -> str:
+        return f"{self.root}/replaced/{int(year_month)}/{load}"
+
+    def _keep_month(self, year_month: int) -> int:
+        """Copy what the trips table holds of a month; returns how many loads brought it there."""
+        loads = int(self.records("loads").get(str(year_month), 0))
+        if loads:
+            rows = self.trips().where(F.col("year_month") == year_month).drop("year_month")
+            rows.write.mode("overwrite").parquet(self._replaced_path(year_month, loads))
+        return loads
+
+    def undo_load(self, year_month: int) -> None:
+        """Put a month back to what it held before its last load, from the rows kept then.
+
+        Each further call takes back one more load; without an earlier one the
+        month has no rows. Only loads made with ``keep_replaced`` can be undone.
+        """
+        loads = int(self.records("loads").get(str(year_month), 0))
+        if not loads:
+            raise ValueError(f"no load of month {year_month} can be undone")
+        if loads == 1:
+            self.drop_month(year_month)
+        else:
+            self.forget_delivery(year_month)
+            rows = self.spark.read.parquet(self._replaced_path(year_month, loads - 1))
+            self.replace_month(TRIPS_TABLE, rows.sortWithinPartitions("pickup_zone_id", "payment_type"), year_month)
+        self.record("loads", str(year_month), str(loads - 1) if loads > 1 else None)
+
     def replace_month(self, name: str, rows: DataFrame, year_month: int) -> None:
         """Replace one ``year_month`` partition of table ``name`` with ``rows``.
 

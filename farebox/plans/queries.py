@@ -117,6 +117,17 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.schema_drift(m.raw.trip_feeds, m.landing)
 
 
+def value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column's values moved from month to month."""
+    return drift.value_drift(model(spark, folder).derived)
+
+
+def correction_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip that a corrected delivery added, removed or changed."""
+    m = model(spark, folder)
+    return audits.correction_log(m.raw.trip_feeds, m.landing)
+
+
 # Trips table -------------------------------------------------------------
 
 def count_month(spark: SparkSession, folder: str, year_month: int = 202402) -> DataFrame:

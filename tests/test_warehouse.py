@@ -80,18 +80,21 @@ OTHER_PROCESS = """
 import sys
 from pyspark.sql import SparkSession
 from farebox.plans import jobs
+from farebox.plans.job_reports import count_relations
 from farebox.plans.lake import TripWarehouse
 from farebox.sources.tables import RawTables
 root, folder, shared = sys.argv[1:]
 spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config(
     "spark.checkpoint.dir", shared).config("spark.sql.shuffle.partitions", "4").getOrCreate()
 warehouse, raw = TripWarehouse(spark, root), RawTables(spark, folder)
+print("FOUND", count_relations(warehouse) if warehouse.exists("trips_clean") else None, "END")
 jobs.load_zones(warehouse, raw)
 for month in (1, 2):
     jobs.clean_month(warehouse, raw, 2024, month)
     jobs.load_month(warehouse, 2024, month)
 jobs.build_marts(warehouse)
 warehouse.drop_month(202401)
+print("LEFT", count_relations(warehouse), "END")
 print("ROWS", sorted((r.year_month, r.n) for r in warehouse.rows_per_month().collect()))
 """
 
@@ -100,7 +103,7 @@ def test_a_new_process_carries_on_the_warehouse(spark, small_dir, tmp_path):
     script = tmp_path / "carry_on.py"
     script.write_text(OTHER_PROCESS)
     here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    said = []
+    said, found, left = [], [], []
     for _ in range(2):
         run = subprocess.run(
             [sys.executable, str(script), str(tmp_path / "root"), small_dir, str(tmp_path / "shared")],
@@ -111,5 +114,9 @@ def test_a_new_process_carries_on_the_warehouse(spark, small_dir, tmp_path):
         )
         assert run.returncode == 0, run.stderr[-2000:]
         said.append(run.stdout.rpartition("ROWS")[2])
+        found.append(run.stdout.partition("FOUND")[2].partition("END")[0])
+        left.append(run.stdout.partition("LEFT")[2].partition("END")[0])
     assert said[0] == said[1]
+    assert found[1] == left[0] == left[1]
+    assert "stg_trips" in found[1] and "agg_hourly_demand" in found[1]
     assert "202402" in said[0] and "202401" not in said[0]
