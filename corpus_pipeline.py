@@ -20,8 +20,13 @@ from farebox.llm.toxic_sentences import TOXIC_FROM, toxicity, train_toxicity
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told: those with at least one letter."""
+    """Keep the documents whose language can be told: those with at least one letter.
+
+    Without labels to learn languages from, all documents stay.
+    """
     model = train_languages(docs, default_vocabulary())
+    if not model.languages:
+        return docs
     return docs.where(language(spark, model, F.col("text"))["lang"] != UNDETERMINED)
 
 

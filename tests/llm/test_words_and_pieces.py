@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from farebox.llm import source_divergence as divergence
 from farebox.llm import spelling_variants as spelling
 from farebox.llm.piece_codec import MODEL_FILE, PieceCodec, PieceVocabulary, piece_digests
@@ -140,3 +141,10 @@ def test_source_divergence_equals_brute_force(spark, monkeypatch):
     assert got == expected_divergence(rows * 2, 12, 4)
     assert ("de", "a", "pair", "b", 0, 1) in got
     assert divergence.source_divergence(documents.limit(0)).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (2, "123", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert identify_language(spark, documents, "").count() == 3
+    assert identify_language(spark, documents.limit(0), "").count() == 0
