@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from farebox.llm.executors import ship_library
 #: Letters, and all characters beyond ASCII, in UTF-8 with A-Z in lower case.
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Entries that a block holds before it is written out.
-BLOCK_ENTRIES = 150_000
+BLOCK_ENTRIES = 300_000
 #: Cells of the table of terms and sources that is compared at once.
 CELLS = 400_000
 
@@ -41,7 +42,7 @@ LISTED_TERMS = 50
 RUN = "lang string, source string, term binary, n long, documents long"
 
 
-def index_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index documents (lang, source, text in UTF-8) into runs sorted by term.
 
     A row holds how often a source uses a term and in how many documents. Each
@@ -49,21 +50,23 @@ def index_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     block: dict = defaultdict(lambda: (Counter(), Counter()))
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             terms = TERM.findall(text.lower())
             n, documents = block[lang, source]
             n.update(terms)
             documents.update({b"", *terms})
         if sum(len(documents) for _, documents in block.values()) >= BLOCK_ENTRIES:
-            yield sorted_run(block)
+            yield from sorted_runs(block)
             block.clear()
-    yield sorted_run(block)
+    yield from sorted_runs(block)
 
 
-def sorted_run(block: dict) -> pd.DataFrame:
-    rows = [(*group, term, n[term], d) for group, (n, documents) in block.items() for term, d in documents.items()]
-    run = pd.DataFrame(rows, columns=["lang", "source", "term", "n", "documents"])
-    return run.sort_values(["lang", "term", "source"])
+def sorted_runs(block: dict) -> Iterator[pa.RecordBatch]:
+    for (lang, source), (n, documents) in block.items():
+        terms = sorted(documents)
+        counts = [pa.array(list(map(counter.__getitem__, terms)), pa.int64()) for counter in (n, documents)]
+        columns = [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(terms, pa.binary()), *counts]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
 
 
 def term_frequencies(documents: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def term_frequencies(documents: DataFrame) -> DataFrame:
     ship_library(documents.sparkSession)
     filled = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     read = documents.select(*filled).withColumn("text", F.col("text").cast("binary"))
-    runs = read.mapInPandas(index_blocks, RUN).withColumn("term", F.col("term").cast("string"))
+    runs = read.mapInArrow(index_blocks, RUN).withColumn("term", F.col("term").cast("string"))
     shards = runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
     return shards.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
