@@ -79,19 +79,24 @@ class PieceVocabulary:
         splits = ((merged.get(p[:k]), merged.get(p[k:]), i) for p, i in merged.items() for k in range(1, len(p)))
         left, right, whole = np.array([s for s in splits if None not in s], np.int64).T
         self.pairs, self.whole = HashIndex(pair_keys(left, right)), whole
-        self.rank = np.array([rank[i] for i in whole.tolist()], np.int32)
+        self.rank = np.array([*(rank[i] for i in whole.tolist()), NO_PAIR], np.int32)
         self.kept: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"kept": {}}
 
+    def _pairs_at(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The number of the pair that begins at each place, or -1 where the vocabulary has none."""
+        after = np.minimum(at + 1, ids.size - 1)
+        inside = (word[at] == word[after]) & (at != after)
+        return np.where(inside, self.pairs.find(pair_keys(ids[at], ids[after])), -1)
+
     def _merge(self, ids: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of every word; ``word`` numbers each symbol's word, ascending."""
         done = []
+        pair = self._pairs_at(ids, word, np.arange(ids.size))
         while ids.size:
-            at = self.pairs.find(pair_keys(ids[:-1], ids[1:]))
-            found = (at >= 0) & (word[:-1] == word[1:])
-            rank = np.append(np.where(found, self.rank[at], NO_PAIR), np.int32(NO_PAIR))
+            rank = self.rank[pair]
             begin = np.flatnonzero(np.diff(word, prepend=-1))
             lowest = np.repeat(np.minimum.reduceat(rank, begin), np.diff(np.append(begin, ids.size)))
             ended = lowest == NO_PAIR
@@ -101,9 +106,15 @@ class PieceVocabulary:
             run = np.maximum.accumulate(np.where(np.diff(first, prepend=-2) != 1, np.arange(first.size), 0))
             leftmost = np.diff(word[first], prepend=-1) != 0
             first = first[leftmost | ((np.arange(first.size) - run) % 2 == 0) & ~self.common[rank[first]]]
-            ids[first] = self.whole[at[first]]
+            ids[first] = self.whole[pair[first]]
             ended[first + 1] = True
-            ids, word = ids[~ended], word[~ended]
+            new = np.zeros(ids.size, bool)
+            new[first] = True
+            ids, word, pair, new = (x[~ended] for x in (ids, word, pair, new))
+            # Only pairs with a new symbol have to be looked up again.
+            new[:-1] |= new[1:]
+            new = np.flatnonzero(new)
+            pair[new] = self._pairs_at(ids, word, new)
         words, ids = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(words, kind="stable")
         return ids[order], words[order]
