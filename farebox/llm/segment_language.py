@@ -25,9 +25,10 @@ from farebox.llm.words import HashIndex, Words, find_words, slices, split_words,
 
 UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-LONGEST_PIECE = 7
-#: Longer words are scored in parts of this many bytes.
-PART_BYTES = 32
+#: Chances of words of up to this many bytes can be multiplied without becoming 0; those of longer ones are added as logarithms.
+SHORT_BYTES = 32
+#: Entries of a table of long words that are worked on at once.
+TABLE_ENTRIES = 4096
 SAMPLE_PER_LANGUAGE = 400
 SLICE_CHARS = 400_000
 
@@ -35,11 +36,11 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 def read_pieces(vocabulary: str) -> list[bytes]:
-    """The word pieces in a file of base64 tokens and ranks: no space, no capital, not too long."""
+    """The word pieces in a file of base64 tokens and ranks, all without spaces and capitals, and every single byte."""
     with open(vocabulary, "rb") as lines:
         tokens = {base64.b64decode(line.split()[0]).strip(b" ") for line in lines if line.strip()}
     single = {bytes([b]) for b in range(256)}
-    word = re.compile(rb"[a-z0-9\x80-\xff]{2,%d}" % LONGEST_PIECE)
+    word = re.compile(rb"[a-z0-9\x80-\xff]{2,}")
     return sorted(single | {t for t in tokens if word.fullmatch(t)})
 
 
@@ -49,27 +50,29 @@ def piece_index(pieces: Sequence[bytes]) -> HashIndex:
     return HashIndex(table.part_hash(ends - [len(p) for p in pieces], ends))
 
 
-def _parts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct parts of words, longest first: where they start, their length, and which part each one found is.
-
-    The third array is followed by the word that each part belongs to.
-    """
-    length = words.end - words.start
-    pieces = -(-length // PART_BYTES)
-    word = np.repeat(np.arange(length.size), pieces)
-    nth = np.arange(word.size) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    start = words.start[word] + nth * PART_BYTES
-    end = np.minimum(start + PART_BYTES, words.end[word])
+def _distinct(words: Words, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct stretches of words, longest first: where they start, their length, and which one each given one is."""
     _, first, which = np.unique(words.part_hash(start, end), return_index=True, return_inverse=True)
     order = np.argsort(start[first] - end[first], kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(order.size)
-    return start[first][order], (end - start)[first][order], np.stack([place[which], word])
+    return start[first][order], (end - start)[first][order], place[which]
+
+
+def _short_parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all words; those over ``SHORT_BYTES`` are cut into parts, each beginning with a character."""
+    pieces = -(-(words.end - words.start) // SHORT_BYTES)
+    word = np.repeat(np.arange(pieces.size), pieces)
+    nth = np.arange(word.size) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = words.start[word] + nth * SHORT_BYTES
+    for _ in range(3):
+        start -= (nth > 0) & (words.data[start] & 0xC0 == 0x80)
+    return start, np.where(np.append(nth[1:], 0) > 0, np.append(start[1:], 0), words.end[word])
 
 
 def _lattice(words: Words, start: np.ndarray, length: np.ndarray, index: HashIndex) -> Iterator[tuple]:
-    """For every end and size of a piece: both, and the piece that each part has there (-1: none)."""
-    for end, size, hashes in words.hashes_inside(start, length, LONGEST_PIECE):
+    """For every end and size of a piece: both, and the piece that each stretch has there (-1: none)."""
+    for end, size, hashes in words.hashes_inside(start, length, int(length.max(initial=0))):
         yield end, size, index.find(hashes)
 
 
@@ -79,24 +82,56 @@ class LanguageModel:
     index: HashIndex
     #: A row for each piece, a column for each language; one more row of zeros.
     chances: np.ndarray
-
-    def _likelihood(self, words: Words, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """The sum over all segmentations of each part, a column for each language.
-
-        A piece reaches back few bytes, so only that many prefix sums are held.
-        """
-        sums = np.zeros((LONGEST_PIECE + 1, start.size, len(self.languages)))
-        sums[0] = 1
-        whole = np.ones(sums.shape[1:])
+    #: The lengths that pieces have, in bytes.
+    sizes: np.ndarray
+
+    def log_likelihood(self, words: Words, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Logarithms of the sums over all segmentations of words, longest first; a column for each language."""
+        n_long = int(np.searchsorted(-length, -SHORT_BYTES, side="left"))
+        groups = [slice(i, min(i + TABLE_ENTRIES // 4, n_long)) for i in range(0, n_long, TABLE_ENTRIES // 4)]
+        long = [self._add_logarithms(words, start[group], length[group]) for group in groups]
+        return np.concatenate([*long, np.log(self._multiply(words, start[n_long:], length[n_long:]))])
+
+    def _multiply(self, words: Words, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The sums over all segmentations of short words."""
+        whole = np.ones((start.size, len(self.languages)))
+        sums = [whole.copy()]
         for end, size, piece in _lattice(words, start, length, self.index):
-            here, before = sums[end % len(sums)], sums[(end - size) % len(sums)]
+            before = sums[end - size]
             if size == 1:  # every byte is a piece
-                np.multiply(before[: piece.size], self.chances.take(piece, axis=0), out=here[: piece.size])
+                sums.append(before[: piece.size] * self.chances.take(piece, axis=0))
             else:
                 known = np.flatnonzero(piece >= 0)
-                here[known] += before.take(known, axis=0) * self.chances.take(piece[known], axis=0)
-            if size == min(end, LONGEST_PIECE):
-                whole[: piece.size] = here[: piece.size]
+                sums[end][known] += before.take(known, axis=0) * self.chances.take(piece[known], axis=0)
+            if size == end:
+                whole[: piece.size] = sums[end]
+        return whole
+
+    def _add_logarithms(self, words: Words, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Logarithms of the sums over all segmentations of words of any length.
+
+        A piece reaches back a bounded way, so only that many prefix sums are held.
+        """
+        with np.errstate(divide="ignore"):
+            chances = np.log(self.chances)
+        sums = np.full((self.sizes.max() + 1, start.size, len(self.languages)), -np.inf)
+        sums[0] = 0
+        whole = np.zeros(sums.shape[1:])
+        done, longest = 0, int(length.max(initial=0))
+        while done < longest:
+            reach = int(np.searchsorted(-length, -done, side="left"))
+            ends = np.arange(done + 1, min(done + max(TABLE_ENTRIES // reach, 1), longest) + 1)
+            to = start[:reach] + np.minimum(ends[:, None, None], length[:reach])
+            since = to - self.sizes[:, None]
+            inside = since >= start[:reach]
+            pieces = np.full(inside.shape, -1)
+            pieces[inside] = self.index.find(words.part_hash(since[inside], np.broadcast_to(to, inside.shape)[inside]))
+            for end, piece in zip(ends, pieces):
+                reach = int(np.searchsorted(-length, -end, side="right"))
+                ways = sums[(end - self.sizes) % len(sums), :reach] + chances[piece[:, :reach]]
+                most = ways.max(axis=0)
+                whole[:reach] = sums[end % len(sums), :reach] = most + np.log(np.exp(ways - most).sum(axis=0))
+            done = int(ends[-1])
         return whole
 
     def score(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +140,8 @@ class LanguageModel:
         names = np.array([*self.languages, UNDETERMINED], object)
         for part in slices(texts, SLICE_CHARS):
             words = split_words(texts[part])
-            start, length, (which, word) = _parts(words)
-            whole = self._likelihood(words, start, length)
-            each = np.log(np.maximum(whole, 1e-300))
-            total = sums_by(each[which], np.searchsorted(words.text[word], np.arange(words.n_texts + 1)))
+            start, length, which = _distinct(words, words.start, words.end)
+            total = sums_by(self.log_likelihood(words, start, length)[which], words.bounds())
             total -= total.max(axis=1, keepdims=True, initial=-np.inf) if self.languages else 0
             share = np.exp(total)
             lettered = np.array([bool(t and self.languages and _LETTER.search(t)) for t in texts[part]], bool)
@@ -119,16 +152,19 @@ class LanguageModel:
 
 
 def fit_language(texts: Sequence[str | None], pieces: Sequence[bytes], index: HashIndex, rounds: int = 3) -> np.ndarray:
-    """Piece probabilities of one language, by expectation maximisation over all segmentations of its words."""
+    """Piece probabilities of one language, by expectation maximisation over all segmentations of its words.
+
+    Long words are learned from in parts; they are scored whole.
+    """
     words = split_words(texts)
-    start, length, (which, _) = _parts(words)
+    start, length, which = _distinct(words, *_short_parts(words))
     times = np.bincount(which, minlength=start.size)
     lattice = [(end, size, piece.astype(np.int32)) for end, size, piece in _lattice(words, start, length, index)]
     chances = np.full(len(pieces) + 1, 1 / len(pieces))
     chances[-1] = 0
     last = np.arange(start.size)
     for _ in range(rounds):
-        before = np.zeros((PART_BYTES + 1, start.size))
+        before = np.zeros((int(length.max(initial=0)) + 1, start.size))
         before[0] = 1
         for end, size, piece in lattice:
             before[end, : piece.size] += before[end - size, : piece.size] * chances[piece]
@@ -159,7 +195,8 @@ def train_languages(documents: DataFrame, vocabulary: str, most: int = SAMPLE_PE
     pieces = read_pieces(vocabulary)
     index = piece_index(pieces)
     learned = [fit_language(t, pieces, index) for t in texts.values()]
-    return LanguageModel(list(texts), index, np.stack(learned, axis=1) if learned else np.zeros((len(pieces) + 1, 0)))
+    chances = np.stack(learned, axis=1) if learned else np.zeros((len(pieces) + 1, 0))
+    return LanguageModel(list(texts), index, chances, np.unique([len(piece) for piece in pieces]))
 
 
 def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -14,9 +16,11 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from corpus_pipeline import identify_language
+from farebox.llm import segment_language as languages
 from farebox.llm import source_divergence as divergence
 from farebox.llm import spelling_variants as spelling
 from farebox.llm.piece_codec import MODEL_FILE, PieceCodec, PieceVocabulary, piece_digests
+from farebox.llm.words import split_words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -143,6 +147,43 @@ def test_source_divergence_equals_brute_force(spark, monkeypatch):
     assert divergence.source_divergence(documents.limit(0)).count() == 0
 
 
+def all_segmentations(word: bytes, chances: dict[bytes, Fraction]) -> Fraction:
+    """The sum, over all ways to cut ``word`` into pieces, of the product of their chances."""
+    sums = [Fraction(1)]
+    for end in range(1, len(word) + 1):
+        sums.append(sum((sums[i] * chances[word[i:end]] for i in range(end) if word[i:end] in chances), Fraction(0)))
+    return sums[-1]
+
+
+def test_language_likelihood_sums_all_segmentations():
+    draw = random.Random(9)
+    pieces = languages.read_pieces(languages.default_vocabulary())
+    assert max(map(len, pieces)) > languages.SHORT_BYTES
+    chances = np.array([[draw.random() / 1000 for _ in range(2)] for _ in pieces] + [[0, 0]])
+    model = languages.LanguageModel(["a", "b"], languages.piece_index(pieces), chances, np.unique([len(p) for p in pieces]))
+    letters = ["theandingtionschaft", "последовательности", "日本語中文的是", "éàüñ", "a"]
+    words = ["".join(draw.choice(some) for _ in range(n)) for n in range(1, 61) for some in letters]
+    words = [w.encode()[:60].decode(errors="ignore") or "x" for w in words] + ["internationalization" * 6, "-" * 9 + "a" * 300]
+    found = split_words(words)
+    start, length, which = languages._distinct(found, found.start, found.end)
+    got = model.log_likelihood(found, start, length)[which]
+    for language in range(2):
+        known = {piece: Fraction(chance) for piece, chance in zip(pieces, chances[:, language])}
+        for word, value in zip(words, got[:, language]):
+            whole = all_segmentations(word.strip("-").encode(), known)
+            assert value == pytest.approx(math.log(whole.numerator) - math.log(whole.denominator), rel=1e-9), word
+
+
+def test_documents_keep_their_language_and_get_missing_ones(spark):
+    said = {"en": "the house and the garden of the king", "de": "das haus und der garten des königs"}
+    rows = [(i, said[lang], lang) for i in range(40) for lang in said] + [(90, said["de"], None), (91, "12", "de"), (91, None, None)]
+    documents = spark.createDataFrame(rows * 2, "doc_id long, text string, lang string")
+    kept = identify_language(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([*rows[:80], (90, said["de"], "de")] * 2)
+    assert {r.lang for r in identify_language(spark, documents, "", keep=["de"]).collect()} == {"de"}
+
+
 def test_documents_without_language_labels_stay(spark):
     rows = [(1, "some words", None), (2, None, None), (2, "123", None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
