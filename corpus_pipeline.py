@@ -8,6 +8,8 @@ further columns of the documents are passed on as they are.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,20 @@ from farebox.llm.segment_language import UNDETERMINED, default_vocabulary, langu
 from farebox.llm.toxic_sentences import TOXIC_FROM, toxicity, train_toxicity
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told: those with at least one letter.
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str, keep: Collection[str] | None = None) -> DataFrame:
+    """Keep the documents whose text is in one of the languages ``keep``, by default in any that can be told.
 
-    Without labels to learn languages from, all documents stay.
+    A text without a letter is in none. Documents without a ``lang`` get the one
+    that was found. Without labels to learn languages from, all documents stay.
     """
     model = train_languages(docs, default_vocabulary())
     if not model.languages:
         return docs
-    return docs.where(language(spark, model, F.col("text"))["lang"] != UNDETERMINED)
+    found = docs.select(F.struct("*").alias("document"), language(spark, model, F.col("text"))["lang"].alias("found"))
+    found = found.where(F.col("found").isin(*keep) if keep is not None else F.col("found") != UNDETERMINED)
+    columns = {c: F.col("document")[c] for c in docs.columns}
+    columns["lang"] = F.coalesce(columns["lang"], "found")
+    return found.select([column.alias(name) for name, column in columns.items()])
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
