@@ -9,6 +9,7 @@ is unsure, or that no notice of its own confirms, is reported as unknown.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,51 +21,93 @@ from pyspark.sql import functions as F
 from farebox.llm.executors import share
 from farebox.llm.words import BASE, HashIndex, Words, mix, slices, split_words, sums_by
 
+# What the GNU licences are called between "GNU" and "General Public License", and the usual notice.
+GNU_NAMES = {"GPL": "", "LGPL": "Lesser ", "AGPL": "Affero "}
+GNU_NOTICES = (
+    "This work is licensed under the GNU {}General Public License, version 3.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {}General Public License for more details.",
+    "You should have received a copy of the GNU {}General Public License along with this program.",
+)
+# Names of the Creative Commons licences, and the usual notices.
+CREATIVE_COMMONS_NAMES = {
+    "CC-BY": "Attribution",
+    "CC-BY-SA": "Attribution-ShareAlike",
+    "CC-BY-ND": "Attribution-NoDerivatives",
+    "CC-BY-NC": "Attribution-NonCommercial",
+    "CC-BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_NOTICES = (
+    "This work is licensed under a Creative Commons {} 4.0 International License.",
+    "Creative Commons {} 4.0",
+)
 # Notices by which works commonly name their licence.
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution.",
         "Use of this source code is governed by a BSD-style license.",
     ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
+    **{
+        family: (f"Licensed under {family.replace('-', ' ', 1)} 4.0.", *(text.format(name) for text in CREATIVE_COMMONS_NOTICES))
+        for family, name in CREATIVE_COMMONS_NAMES.items()
+    },
     "CC0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "EPL": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Eclipse Public License 2.0",
     ),
+    **{family: tuple(text.format(name) for text in GNU_NOTICES) for family, name in GNU_NAMES.items()},
     "MIT": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the Software",
+    ),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "all-rights-reserved": ("All rights reserved.", "Copyright by the author. All rights reserved."),
 }
+# Words that tell close licences apart: a notice with the first word confirms only paragraphs with the same others.
+DECIDING_WORDS = {
+    "gnu": ("lesser", "affero"),
+    "creative": ("noncommercial", "noderivatives", "sharealike"),
+    "cc": ("nc", "nd", "sa"),
+}
 # Notices of no known licence; the blank takes a made-up name.
 OTHER_NOTICES = (
     "Licensed under the {} License.",
     "This work is licensed under the {} license, version 1.",
     "Released under the terms of the {} public license.",
     "Use of this work is governed by the {} license.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
 )
 # Names of licences in tags, titles and lists.
 SHORT_NAMES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": ("Apache-2.0", "Apache 2.0"),
     "BSD": ("BSD", "BSD-2-Clause", "BSD-3-Clause"),
-    "CC-BY": ("CC-BY-4.0",),
-    "CC-BY-NC": ("CC-BY-NC-4.0",),
+    **{family: (f"{family}-4.0",) for family in CREATIVE_COMMONS_NAMES},
     "CC0": ("CC0", "CC0-1.0"),
-    "GPL": ("GPL", "GPLv2", "GPLv3", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "EPL": ("EPL", "EPL-2.0"),
+    **{
+        family: tuple(family + form for form in ("", "v2", "v3", "-2.0-only", "-2.0-or-later", "-3.0-only", "-3.0-or-later"))
+        for family in GNU_NAMES
+    },
     "MIT": ("MIT",),
     "MPL": ("MPL-2.0", "Mozilla Public License 2.0"),
 }
@@ -75,7 +118,7 @@ LONE_NAMES = {
     "GPL": ("GPL", "GPLv2", "GPLv3", "GNU General Public License v2.0", "GNU General Public License v3.0"),
 }
 # Licences of no family above.
-OTHER_NAMES = ("AGPL", "Artistic-2.0", "BSL-1.0", "EPL-2.0", "ISC", "LGPL", "Unlicense", "Zlib")
+OTHER_NAMES = ("Artistic-2.0", "BSL-1.0", "ISC", "Unlicense", "Zlib")
 UNKNOWN, ORDINARY = "unknown", "ordinary"
 CLASSES = [*NOTICES, UNKNOWN, ORDINARY]
 LONGEST_GRAM = 3
@@ -96,21 +139,30 @@ def _grams(words: Words, bounds: np.ndarray) -> list[np.ndarray]:
     return grams
 
 
-def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of the paragraphs (lines) among the words, and each one's number in its text."""
-    breaks = np.cumsum(words.data == 10)[words.start]
-    new = np.flatnonzero((np.diff(breaks, prepend=-1) != 0) | (np.diff(words.text, prepend=-1) != 0))
+def _paragraphs(words: Words, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the paragraphs among the words, and the line in its text where each one begins.
+
+    A paragraph is a line, or several where a phrase of a notice runs on from one into the next
+    within a sentence.
+    """
+    line = np.cumsum(words.data == 10)[words.start]
+    new = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(words.text, prepend=-1) != 0))
+    known = np.append(index.find(_grams(words, words.bounds())[LONGEST_GRAM - 1]) >= 0, False)
+    runs_on = np.any([known[new - back] & (new >= back) for back in range(1, LONGEST_GRAM)], axis=0)
+    ended = words.data[words.end[new - 1]] == ord(".")
+    new = new[~(runs_on & ~ended & (np.diff(line[new], prepend=-1) == 1))]
     text_start = np.append(0, np.cumsum(words.data == 10))[words.text_start[words.text[new]]]
-    return np.append(new, words.start.size), breaks[new] - text_start
+    return np.append(new, words.start.size), line[new] - text_start
 
 
 def _varied(draw: np.random.Generator, notice: str, times: int, dropped: float = 0.1) -> list[str]:
     """``notice`` as it is, then with a share of words dropped and with other words around it."""
     words = notice.split()
     around = [f"x{i}" for i in range(50)]
+    deciding = re.compile("|".join(rf"\b{word}\b" for others in DECIDING_WORDS.values() for word in others))
     out = [notice]
     for _ in range(times - 1):
-        kept = [w for w in words if draw.random() >= dropped] or words
+        kept = [w for w in words if draw.random() >= dropped or deciding.search(w.lower())] or words
         out.append(" ".join([*draw.choice(around, draw.integers(0, 4)), *kept, *draw.choice(around, draw.integers(0, 4))]))
     return out
 
@@ -125,31 +177,44 @@ class LicenseModel:
     notice_grams: np.ndarray
     notice_family: np.ndarray
     notice_size: np.ndarray
+    #: For each group of deciding words: the first word's place among the n-grams, and the others'.
+    deciding: list[tuple[int, np.ndarray]]
 
     @property
     def lone_names(self) -> np.ndarray:
         """Which n-grams are a whole notice by themselves."""
         return self.notice_grams[:, self.notice_size == 1].any(axis=1)
 
+    def _agreeing(self, held: np.ndarray) -> np.ndarray:
+        """Which notices have the same deciding words as a paragraph with the n-grams ``held``."""
+        agree = np.ones(self.notice_size.size, bool)
+        for first, others in self.deciding:
+            same = (self.notice_grams[others] > 0) == np.isin(others, held)[:, None]
+            agree &= (self.notice_grams[first] == 0) | same.all(axis=0)
+        return agree
+
     def find(self, texts: Sequence[str | None]) -> list[list[dict]]:
         """The licence paragraphs of each text."""
         out: list[list[dict]] = []
         for part in slices(texts):
             words = split_words(texts[part])
             found: list[list[dict]] = [[] for _ in range(words.n_texts)]
-            bounds, number = _paragraphs(words)
+            bounds, number = _paragraphs(words, self.index)
             grams = np.stack([self.index.find(g) for g in _grams(words, bounds)])
             telling = (grams[1:] >= 0).any(axis=0) | ((grams[0] >= 0) & self.lone_names[grams[0]])
             telling = np.add.reduceat(telling, bounds[:-1]) if words.start.size else np.zeros(0)
-            for p in np.flatnonzero(telling):
-                held = np.unique(grams[:, bounds[p] : bounds[p + 1]])
-                held = held[held >= 0]
-                chances = _softmax((self.bias + self.weights[held].sum(axis=0)) / self.temperature)
+            # Every n-gram counts once in its paragraph.
+            inside = np.repeat(np.where(telling > 0, np.arange(number.size), -1), np.diff(bounds))
+            some = (grams >= 0) & (inside >= 0)
+            n_grams = self.weights.shape[0]
+            held_by, held_grams = np.divmod(np.unique((inside * n_grams + grams)[some]), n_grams)
+            held_bounds = np.searchsorted(held_by, np.arange(number.size + 1))
+            likely = _softmax((self.bias + sums_by(self.weights[held_grams], held_bounds)) / self.temperature)
+            for p in np.flatnonzero((telling > 0) & (likely.argmax(axis=1) != CLASSES.index(ORDINARY))):
+                held, chances = held_grams[held_bounds[p] : held_bounds[p + 1]], likely[p]
                 best = int(chances.argmax())
-                if CLASSES[best] == ORDINARY:
-                    continue
                 shared = self.notice_grams[held].sum(axis=0) / self.notice_size
-                similarity = float(shared[self.notice_family == best].max(initial=0.0))
+                similarity = float(shared[(self.notice_family == best) & self._agreeing(held)].max(initial=0.0))
                 sure = chances[best] >= LEAST_PROBABILITY and similarity >= LEAST_SIMILARITY
                 found[words.text[bounds[p]]].append(
                     {
@@ -192,7 +257,7 @@ def fit_licenses(ordinary: Sequence[str], steps: int = 200) -> LicenseModel:
     grams = np.unique(np.concatenate(_grams(words, words.bounds())))
     index = HashIndex(grams[grams != 0])
     own = _table(index, [text for text, _ in notices])
-    rows = [(v, c) for text, c in long for v in _varied(draw, text, 60)]
+    rows = [(v, c) for text, c in long for v in _varied(draw, text, 30)]
     # A short form without its name would name no licence.
     rows += [(v, c) for text, c in short for v in _varied(draw, text, 10, dropped=0)]
     rows += [(v, c) for text, c in lone for v in _varied(draw, text, 40, dropped=0)]
@@ -215,7 +280,9 @@ def fit_licenses(ordinary: Sequence[str], steps: int = 200) -> LicenseModel:
     loss = lambda t: -np.log(_softmax(z / t)[np.arange(z.shape[0]), y[apart]] + 1e-12).mean()
     temperature = min(np.geomspace(0.25, 4, 25), key=loss)
     family = np.array([c for _, c in notices])
-    return LicenseModel(index, weights, bias, float(temperature), own.T.copy(), family, own.sum(axis=1))
+    place = lambda names: index.find(split_words([" ".join(names)]).hashes())
+    deciding = [(int(place([first])[0]), place(others)) for first, others in DECIDING_WORDS.items()]
+    return LicenseModel(index, weights, bias, float(temperature), own.T.copy(), family, own.sum(axis=1), deciding)
 
 
 def license_paragraphs(spark: SparkSession, model: LicenseModel, text: Column) -> Column:
@@ -238,8 +305,8 @@ def train_licenses(documents: DataFrame, most: int = ORDINARY_PARAGRAPHS) -> Lic
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every licence paragraph of every document.
 
-    A paragraph is a line. Returns doc_id, paragraph (line number, from 0),
-    family, probability and similarity (share of the closest notice's n-grams).
+    A paragraph is a line, or the lines over which a notice is wrapped. Returns
+    doc_id, paragraph (number of its first line, from 0), family, probability and similarity (share of the closest notice's n-grams).
     """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     found = license_paragraphs(spark, train_licenses(documents), F.col("text"))

@@ -236,3 +236,37 @@ def test_short_license_lines():
     model = fit_licenses(["an ordinary line of text with the usual words of it"] * 20)
     found = model.find(list(lines))
     assert [[f["family"] for f in line] for line in found] == [[family] if family else [] for family in lines.values()]
+
+
+# The usual notices of close licences, as files wrap them.
+WRAPPED_NOTICES = {
+    "LGPL": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    "GPL": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:""",
+    "CC-BY-SA": "Creative Commons\nAttribution-ShareAlike 4.0",
+    "CC-BY-ND": "This work is licensed under\nCC BY-ND 4.0",
+    "EPL": "made available under the terms of the\nEclipse Public License 2.0",
+    "unknown": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+
+
+def test_close_licenses_are_told_apart_wrapped_or_not():
+    model = fit_licenses(["an ordinary line of text with the usual words of it"] * 20)
+    for family, notice in WRAPPED_NOTICES.items():
+        whole = " ".join(line.strip(" *#") for line in notice.split("\n"))
+        for text in (notice, whole):
+            found = model.find([f"first words\n\n{text}\n\nlast words"])[0]
+            assert [(f["paragraph"], f["family"]) for f in found] == [(2, family)], (text, found)
+    lines = model.find(["what it is.\nLicensed under the MIT License\nLicensed under the Apache License, Version 2.0."])[0]
+    assert [(f["paragraph"], f["family"]) for f in lines] == [(1, "MIT"), (2, "Apache-2.0")]
+    assert model.find([]) == []
