@@ -65,11 +65,12 @@ def add_zone_labels(trips: DataFrame, zones: DataFrame, role: str) -> DataFrame:
     return trips.join(zone_role(zones, role), f"{role}_zone_id", "left")
 
 
-def enrich_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
+def enrich_trips(valid: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid trips with both zone roles and the payment label, in the published order.
 
     ``zones`` must hold one row per zone_id (see ``dedup_zones``).
     year_month is the month of the trip's file; year and month are its parts.
+    Columns named in ``keep`` come last.
     """
     dim = broadcast_if_small(zones.select("zone_id", "borough", "zone_name"))
     labelled = add_zone_labels(add_zone_labels(valid, dim, "pickup"), dim, "dropoff")
@@ -81,4 +82,4 @@ def enrich_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
             "year": F.floor(source / 100).cast("int"),
             "month": (source % 100).cast("int"),
         }
-    ).select(*CLEAN_COLUMNS)
+    ).select(*CLEAN_COLUMNS, *keep)

@@ -57,11 +57,14 @@ FACT_COLUMNS = (
 ZONE_LABELS = ("borough", "zone_name", "service_zone")
 
 
+def table_columns() -> list[F.Column]:
+    """The columns of the trips table out of clean trips, integers widened."""
+    return [F.col(c).cast("bigint").alias(c) if c in WIDENED_COLUMNS else F.col(c) for c in TABLE_COLUMNS]
+
+
 def table_rows(clean: DataFrame) -> DataFrame:
     """Clean trips in the trips-table layout: no year/month parts, integers widened."""
-    return clean.select(
-        *[F.col(c).cast("bigint").alias(c) if c in WIDENED_COLUMNS else F.col(c) for c in TABLE_COLUMNS]
-    )
+    return clean.select(*table_columns())
 
 
 def zone_table_rows(zones: DataFrame) -> DataFrame:

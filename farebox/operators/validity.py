@@ -8,6 +8,9 @@ are not checked.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,16 @@ def valid_trips(derived: DataFrame, limits: ValidityLimits = LIMITS) -> DataFram
     return derived.where(is_valid(limits))
 
 
+MONTH_RULES = ("R4", "R5")
+
+
+def late_trips(derived: DataFrame, limits: ValidityLimits = LIMITS) -> DataFrame:
+    """Rows that only their month keeps from being valid: picked up in another one than their file's."""
+    rules = validity_rules(limits)
+    in_month = reduce(and_, [rules[name] for name in MONTH_RULES])
+    return derived.where(reduce(and_, [rule for name, rule in rules.items() if name not in MONTH_RULES]) & ~in_month)
+
+
 QUARANTINE_COLUMNS = (*CONFORMED_COLUMNS, "source_year_month", "trip_duration_min", "failed_rules")
 
 

@@ -17,7 +17,7 @@ from farebox.operators import audits
 from farebox.operators.enrich import CLEAN_COLUMNS
 from farebox.operators.marts import TABLE_COLUMNS
 from farebox.operators.validity import QUARANTINE_COLUMNS
-from farebox.plans import jobs, requests
+from farebox.plans import jobs, late_trips, requests
 from farebox.plans.lake import MART_TABLES, TRIPS_TABLE, ZONES_TABLE, TripWarehouse
 from farebox.plans.model import TripModel
 from farebox.settings import configure, scratch_folder
@@ -152,6 +152,13 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.quarantined().select(*QUARANTINE_COLUMNS)
 
 
+def recover_late_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every month, then add the trips that came in another month's file; the trips added."""
+    warehouse, raw = new_warehouse(spark, "late-trips"), raw_tables(spark, folder)
+    jobs.rebuild_months(warehouse, raw, build=False)
+    return late_trips.recover_late_trips(warehouse, raw)
+
+
 def undo_load(spark: SparkSession, folder: str, year_month: int = 202402) -> DataFrame:
     """Load every month's first delivery and one month's latest, then take that load back; the trips table."""
     raw, empty = raw_tables(spark, folder), new_warehouse(spark, "undo")

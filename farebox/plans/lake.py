@@ -374,6 +374,22 @@ class TripWarehouse:
             self.record("loads", str(year_month), str(loads + 1))
         return loaded
 
+    def add_trips(self, rows: DataFrame) -> None:
+        """Add rows to the months of the trips table, and check that each month grew by exactly its new rows."""
+        count = lambda table: {r["year_month"]: r["n"] for r in rows_per_month(table).collect()}
+        before, new = count(self.trips()), count(rows)
+        checked = require_not_null(rows.select(*TABLE_COLUMNS), REQUIRED_TABLE_COLUMNS)
+        view = f"add_{self.database}"
+        checked.hint("rebalance", "year_month").createOrReplaceTempView(view)
+        columns = ", ".join(f"`{c}`" for c in self.trips().columns)
+        self.spark.sql(f"INSERT INTO {self.qualified(TRIPS_TABLE)} ({columns}) SELECT {columns} FROM {view}")
+        self.spark.catalog.dropTempView(view)
+        after = count(self.trips())
+        for month in before | new | after:
+            expected = before.get(month, 0) + new.get(month, 0)
+            if after.get(month, 0) != expected:
+                raise LoadVerificationError(month, expected, new.get(month, 0), after.get(month, 0))
+
     def _replaced_path(self, year_month: int, load: int) -> str:
         return f"{self.root}/replaced/{int(year_month)}/{load}"
 
