@@ -36,7 +36,8 @@ def trips_under_way(fact: DataFrame) -> DataFrame:
     A trip counts from its pickup until just before its dropoff, on every date
     that it touches. Starts raise the number and ends lower it. The sum runs
     within single hours and is carried on from the hours before, of which a day
-    has few, so a day of the whole city is spread over many tasks.
+    has few, so a day of the whole city is spread over many tasks. One shuffle by
+    hour serves the zones and the city.
     """
     last = F.greatest(F.to_date("pickup_at"), F.to_date(F.timestamp_micros(F.unix_micros("dropoff_at") - 1)))
     days = fact.select("pickup_zone_id", "pickup_at", "dropoff_at", F.explode(F.sequence(F.to_date("pickup_at"), last)).alias("service_date"))
@@ -46,16 +47,21 @@ def trips_under_way(fact: DataFrame) -> DataFrame:
     event = lambda at, change, time: F.struct(at.alias("at"), F.lit(change).alias("change"), time.alias("micros"))
     events = days.select(
         "pickup_zone_id", "service_date", F.explode(F.array(event(start, 1, micros), event(end, -1, F.lit(0).cast("bigint")))).alias("e")
-    ).select(F.explode(F.array("pickup_zone_id", F.lit(None))).alias("pickup_zone_id"), "service_date", "e.*")
-    instants = events.groupBy("pickup_zone_id", "service_date", "at").agg(F.sum("change").alias("change"), F.sum("micros").alias("micros"))
+    ).select("pickup_zone_id", "service_date", "e.*")
 
     # An end at the next midnight belongs to the day that it ends, in an hour of its own.
     hour = F.floor((F.unix_micros("at") - F.unix_micros(midnight)) / (3600 * MICROS))
-    instants = instants.withColumn("hour", hour)
-    running = Window.partitionBy("pickup_zone_id", "service_date", "hour").orderBy("at")
-    best = F.max(F.struct(F.col("within").alias("trips"), (-F.unix_micros("at")).alias("earliest"))).alias("best")
-    hours = instants.withColumn("within", F.sum("change").over(running)).groupBy("pickup_zone_id", "service_date", "hour").agg(
-        best, F.sum("change").alias("change"), F.sum("micros").alias("micros")
+    events = events.withColumn("hour", hour).repartition("service_date", "hour")
+    # Changes at the same instant are peers in these windows, so each row sees all of them.
+    running = lambda *keys: F.sum("change").over(Window.partitionBy("service_date", "hour", *keys).orderBy("at"))
+    best = lambda level: F.max(F.struct(F.col(level).alias("trips"), (-F.unix_micros("at")).alias("earliest"))).alias(level)
+    levels = events.withColumn("city", running()).withColumn("zone", running("pickup_zone_id"))
+    by_zone = levels.groupBy("service_date", "hour", "pickup_zone_id").agg(
+        best("city"), best("zone"), F.sum("change").alias("change"), F.sum("micros").alias("micros")
+    )
+    both = F.array(F.struct("pickup_zone_id", F.col("zone").alias("best")), F.struct(F.lit(None).alias("pickup_zone_id"), F.col("city").alias("best")))
+    hours = by_zone.select("service_date", "hour", "change", "micros", F.inline(both)).groupBy("pickup_zone_id", "service_date", "hour").agg(
+        F.max("best").alias("best"), F.sum("change").alias("change"), F.sum("micros").alias("micros")
     )
     earlier = Window.partitionBy("pickup_zone_id", "service_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     level = F.col("best.trips") + F.coalesce(F.sum("change").over(earlier), F.lit(0))

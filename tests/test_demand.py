@@ -51,6 +51,12 @@ def test_trips_under_way_equal_a_count_of_every_minute(spark):
         assert got[key][2] == pytest.approx(hours)
 
 
+def test_trips_under_way_hold_no_table_of_instants_before_the_shuffle(spark, capsys):
+    """Instants hardly repeat within a task, so summing them there only fills memory."""
+    trips_under_way(fact_of(spark, [(1, START, START + MINUTE)])).explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_planted_spikes_are_unusual_and_steady_hours_are_not(spark):
     steady = [(1, START + d * DAY + h * 60 * MINUTE, START + d * DAY + (h * 60 + 9) * MINUTE) for d in range(42) for h in (8, 9) for _ in range(3)]
     spike = [(1, START + 16 * DAY + 8 * 60 * MINUTE, START + 16 * DAY + 500 * MINUTE)] * 6
