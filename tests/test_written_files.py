@@ -40,3 +40,12 @@ def test_a_single_month_is_cleaned_without_a_shuffle(spark, small_dir, small_shu
     report = jobs.clean_month(warehouse, raw, 2024, 1)
     assert most_files_of_a_month(warehouse.clean_trips()) <= len(raw.trip_feeds)
     assert report.rows_in > report.rows_out == warehouse.clean_month(2024, 1).count()
+
+
+def test_fact_files_shorten_their_keys(spark, small_dir):
+    """Keys are hex text, of which zstd keeps half; it also holds for a month refreshed later."""
+    warehouse, raw = job_reports.new_warehouse(spark, "files"), job_reports.raw_tables(spark, small_dir)
+    jobs.rebuild_months(warehouse, raw)
+    jobs.refresh_month_marts(warehouse, 202402)
+    files = warehouse.table("fct_trips").inputFiles()
+    assert files and all(path.endswith(".zstd.parquet") for path in files)
