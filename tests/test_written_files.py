@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from farebox.plans import job_reports, jobs
+from farebox.plans import job_reports, jobs, requests
+from farebox.sources.tables import TRIP_FEEDS
 
 SHUFFLED_PARTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -42,6 +43,14 @@ def test_a_single_month_is_cleaned_without_a_shuffle(spark, small_dir, small_shu
     assert report.rows_in > report.rows_out == warehouse.clean_month(2024, 1).count()
 
 
+def test_requested_months_are_loaded_and_dropped_without_a_shuffle(spark, small_dir, small_shuffled_parts):
+    warehouse, raw = job_reports.new_warehouse(spark, "files"), job_reports.raw_tables(spark, small_dir)
+    requests.process_requests(warehouse, raw)
+    assert most_files_of_a_month(warehouse.trips()) <= len(TRIP_FEEDS)
+    jobs.drop_month(warehouse, 202312)
+    assert most_files_of_a_month(warehouse.table("fct_trips")) <= len(TRIP_FEEDS)
+
+
 def test_fact_files_shorten_their_keys(spark, small_dir):
     """Keys are hex text, of which zstd keeps half; it also holds for a month refreshed later."""
     warehouse, raw = job_reports.new_warehouse(spark, "files"), job_reports.raw_tables(spark, small_dir)
